@@ -63,14 +63,17 @@ def exact_median(
     distinct_values = present.groupBy(*gk, _V).agg(F.count(F.lit(1)).alias("_n"))
 
     # 2. cut points from a bounded-memory sketch per group
-    fractions = [i / buckets for i in range(1, buckets)]
-    cuts = present.groupBy(*gk).agg(F.percentile_approx(_V, fractions, accuracy).alias("_cuts"))
-    ranged = distinct_values.join(cuts, gk).select(
-        *gk,
-        _V,
-        "_n",
-        F.size(F.filter("_cuts", lambda c: c < F.col(_V))).alias("_b"),
-    )
+    if buckets > 1:
+        fractions = [i / buckets for i in range(1, buckets)]
+        cuts = present.groupBy(*gk).agg(F.percentile_approx(_V, fractions, accuracy).alias("_cuts"))
+        ranged = distinct_values.join(cuts, gk).select(
+            *gk,
+            _V,
+            "_n",
+            F.size(F.filter("_cuts", lambda c: c < F.col(_V))).alias("_b"),
+        )
+    else:
+        ranged = distinct_values.withColumn("_b", F.lit(0))
 
     # 3. rank interval of every range, and the ranges holding the middle ranks
     per_range = ranged.groupBy(*gk, "_b").agg(F.sum("_n").alias("_bn"))

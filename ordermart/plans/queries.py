@@ -1,5 +1,8 @@
 """Named queries: one entry function per query, taking ``(spark, source_dir)``.
 
+Every public function of this module whose first parameters are
+``(spark, source_dir)`` is a query, and its name is the query's name.
+
 ``source_dir`` is a folder holding the nine raw exports as
 ``<name>.parquet``.  Each function reads only the exports it needs (lazily),
 builds what it needs of the star schema from them and returns a DataFrame
@@ -19,12 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import approximate, insights, reports, star, validation, views
 from ordermart.plans import jobs
-from ordermart.plans.warehouse import (
-    Warehouse,
-    filter_by_half_year,
-    filter_by_state,
-    slice_warehouse,
-)
+from ordermart.plans import warehouse as slices
+from ordermart.plans.warehouse import Warehouse, slice_warehouse
 from ordermart.session import checkpoint_base, warehouse_root
 from ordermart.sources.raw import read_raw_table, read_raw_tables
 from ordermart.sources.warehouse import export_json, new_load_id
@@ -182,9 +181,8 @@ def warehouse_load(spark: SparkSession, source_dir: str, database: str = WAREHOU
 
 
 def view_registration(spark: SparkSession, source_dir: str, database: str = WAREHOUSE_DATABASE) -> DataFrame:
-    """Register the eight views over the stored tables (loading them first if absent)."""
-    if not spark.catalog.databaseExists(database) or not spark.catalog.tableExists(f"{database}.fact_orders"):
-        jobs.warehouse_load(spark, _raw(spark, source_dir), warehouse_root(spark, database), database).collect()
+    """Store the warehouse built from ``source_dir``, then register the eight views over it."""
+    jobs.warehouse_load(spark, _raw(spark, source_dir), warehouse_root(spark, database), database)
     return jobs.view_registration(spark, database)
 
 
@@ -409,18 +407,16 @@ def seller_late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------- slices
 
 
-def filter_by_state_rows(
-    spark: SparkSession, source_dir: str, states: Sequence[str] = DEFAULT_STATES
-) -> DataFrame:
+def filter_by_state(spark: SparkSession, source_dir: str, states: Sequence[str] = DEFAULT_STATES) -> DataFrame:
     """Order rows of customers in ``states``, tagged with the state."""
-    return filter_by_state(_wh(spark, source_dir), states)
+    return slices.filter_by_state(_wh(spark, source_dir), states)
 
 
-def filter_by_half_year_rows(
+def filter_by_half_year(
     spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR, half: int = DEFAULT_HALF
 ) -> DataFrame:
     """Order rows purchased in one half-year."""
-    return filter_by_half_year(_wh(spark, source_dir), year, half)
+    return slices.filter_by_half_year(_wh(spark, source_dir), year, half)
 
 
 def sliced_monthly_revenue(

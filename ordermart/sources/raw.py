@@ -126,7 +126,9 @@ def _bind(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in declared])
 
 
-def read_raw_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_raw_table(
+    spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet", line_sep: str | None = None
+) -> DataFrame:
     """Read one raw export by name, bound to its declared schema.
 
     ``fmt`` is ``"parquet"`` (``<source_dir>/<name>.parquet``) or ``"csv"``
@@ -135,6 +137,10 @@ def read_raw_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "
     (:data:`CSV_MISSING_TOKENS`) becomes NULL before typing; text that is not
     a number in a numeric column fails the cast instead of silently changing
     the column's type.
+
+    ``line_sep`` names the CSV record separator (CR LF or LF).  Given, quoted
+    text is kept byte for byte; left out, separators are detected per file
+    and a CR LF inside a quoted field is read as LF.
     """
     if name not in RAW_SCHEMAS:
         raise RawTableError(f"unknown raw table {name!r}; expected one of {', '.join(RAW_TABLES)}")
@@ -142,10 +148,10 @@ def read_raw_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "
     if fmt == "parquet":
         return _bind(spark.read.parquet(f"{base}/{name}.parquet"), name)
     if fmt == "csv":
-        df = (
-            spark.read.options(header=True, multiLine=True, escape='"', inferSchema=False, encoding="UTF-8")
-            .csv(f"{base}/{name}.csv")
-        )
+        reader = spark.read.options(header=True, multiLine=True, escape='"', inferSchema=False, encoding="UTF-8")
+        if line_sep:
+            reader = reader.option("lineSep", line_sep)
+        df = reader.csv(f"{base}/{name}.csv")
         if name in _ORDERED and "src_line" not in df.columns:
             # One file per export, read as one split (multiLine), so the
             # generated id ascends in file order.
@@ -168,15 +174,18 @@ class RawSource(Mapping[str, DataFrame]):
     Behaves as a read-only mapping from table name to bound DataFrame.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet") -> None:
+    def __init__(
+        self, spark: SparkSession, source_dir: str, fmt: str = "parquet", line_sep: str | None = None
+    ) -> None:
         self.spark = spark
         self.source_dir = source_dir
         self.fmt = fmt
+        self.line_sep = line_sep
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = read_raw_table(self.spark, self.source_dir, name, self.fmt)
+            self._tables[name] = read_raw_table(self.spark, self.source_dir, name, self.fmt, self.line_sep)
         return self._tables[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -186,6 +195,8 @@ class RawSource(Mapping[str, DataFrame]):
         return len(RAW_TABLES)
 
 
-def read_raw_tables(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> RawSource:
+def read_raw_tables(
+    spark: SparkSession, source_dir: str, fmt: str = "parquet", line_sep: str | None = None
+) -> RawSource:
     """All nine exports of ``source_dir`` as a lazily opened mapping."""
-    return RawSource(spark, source_dir, fmt)
+    return RawSource(spark, source_dir, fmt, line_sep)
