@@ -29,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.session import ensure_checkpoint_dir
+
 _MEASURE = "_measure"
 _V = "_v"
 
@@ -39,6 +41,7 @@ def exact_median(
     value_cols: Sequence[str],
     buckets: int = 64,
     accuracy: int = 10000,
+    durable_cuts: bool = True,
 ) -> DataFrame:
     """One row per distinct ``keys`` with a value: the exact median of each column.
 
@@ -46,8 +49,12 @@ def exact_median(
     gets a NULL median, and a group with no value at all is absent (callers
     left-join it to their own group list).  With an even number of values the
     median is the mean of the two middle values; repeated values count each
-    time.  Output columns are
-    ``keys`` followed by ``value_cols`` (as doubles).
+    time.  Output columns are ``keys`` followed by ``value_cols`` (as doubles).
+
+    ``durable_cuts`` checkpoints the cut points (one row per group) so that
+    every consumer, including tasks recomputed after an executor is lost,
+    splits values at the same points; it needs the session's checkpoint
+    folder.
     """
     keys = list(keys)
     gk = keys + [_MEASURE]
@@ -66,6 +73,12 @@ def exact_median(
     if buckets > 1:
         fractions = [i / buckets for i in range(1, buckets)]
         cuts = present.groupBy(*gk).agg(F.percentile_approx(_V, fractions, accuracy).alias("_cuts"))
+        if durable_cuts:
+            # A sketch's result depends on the order partial sketches are
+            # merged in; a recomputed stage must see the same cut points, so
+            # they are written once to the checkpoint folder.
+            ensure_checkpoint_dir(df.sparkSession)
+            cuts = cuts.checkpoint(eager=True)
         ranged = distinct_values.join(cuts, gk).select(
             *gk,
             _V,

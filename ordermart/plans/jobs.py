@@ -22,7 +22,8 @@ from ordermart.sources.warehouse import load_warehouse, register_views, stored_t
 def warehouse_load(spark: SparkSession, raw: Mapping[str, DataFrame], root: str, database: str) -> DataFrame:
     """Build and store the six tables; return (table_name, rows) read back from storage."""
     wh = Warehouse.from_raw(raw)
-    return load_warehouse(spark, wh.tables(), root, database)
+    builders = {name: (lambda name=name: wh.table(name)) for name in TABLE_NAMES}
+    return load_warehouse(spark, builders, root, database)
 
 
 def stored_warehouse(spark: SparkSession, database: str) -> Warehouse:
@@ -43,5 +44,7 @@ def etl_full_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], root: st
     """Read, build, store, register views; return stored counts plus a ``total`` row."""
     counts = warehouse_load(spark, raw, root, database)
     view_registration(spark, database)
-    total = counts.agg(F.sum("rows").cast("bigint").alias("rows")).select(F.lit("total").alias("table_name"), "rows")
-    return counts.unionByName(total)
+    # one pass over the stored counts yields every table's row and the total
+    return counts.rollup("table_name").agg(F.sum("rows").cast("bigint").alias("rows")).select(
+        F.coalesce(F.col("table_name"), F.lit("total")).alias("table_name"), "rows"
+    )

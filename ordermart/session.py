@@ -61,3 +61,15 @@ def checkpoint_base(spark: SparkSession) -> str:
 def warehouse_root(spark: SparkSession, name: str = "ordermart") -> str:
     """Folder of the warehouse named ``name`` under ``spark.sql.warehouse.dir``."""
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` usable: point the context at the shared folder."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = checkpoint_base(spark)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return sc.getCheckpointDir()

@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,12 +56,29 @@ def replace_table(
 
 
 def load_warehouse(
-    spark: SparkSession, tables: Mapping[str, DataFrame], root: str, database: str
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
+    root: str,
+    database: str,
+    parallel: int | None = None,
 ) -> DataFrame:
-    """Store every table (one load id for all) and return the counts read back."""
+    """Store every table (one load id for all) and return the counts read back.
+
+    Tables may be given as DataFrames or as functions building them.  The
+    tables are independent, so they are built and written as concurrent
+    Spark jobs (``parallel`` at a time, all by default), letting the
+    scheduler fill the cluster with the stages of several tables at once.
+    """
     ensure_database(spark, database, root)
     load_id = new_load_id()
-    counts = [replace_table(spark, df, name, root, database, load_id) for name, df in tables.items()]
+
+    def store(item: tuple[str, DataFrame | Callable[[], DataFrame]]) -> DataFrame:
+        name, table = item
+        df = table() if callable(table) else table
+        return replace_table(spark, df, name, root, database, load_id)
+
+    with ThreadPoolExecutor(max_workers=parallel or max(1, len(tables))) as pool:
+        counts = list(pool.map(store, tables.items()))
     return reduce(DataFrame.unionByName, counts)
 
 
