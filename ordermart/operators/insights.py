@@ -393,3 +393,67 @@ def seller_late_rate(order_items_detail: DataFrame, fact_orders: DataFrame) -> D
         .orderBy(F.col("late_pct").desc_nulls_last(), "seller_id")
     )
 
+
+
+# ------------------------------------------------------------------ logistics
+
+
+def freight_share_by_state(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Per customer state: delivered orders, freight, order value and freight's share of it.
+
+    Shows where shipping eats most of what customers pay.  The share is
+    unrounded and NULL when the state's order value is NULL or zero.
+    """
+    per_state = (
+        with_customer_state(customer_order_stats(fact_orders), dim_customers)
+        .groupBy(F.col("customer_state").alias("state"))
+        .agg(
+            F.sum("_orders").alias("orders"),
+            F.sum("_freight").alias("_freight"),
+            F.sum("_value").alias("_value"),
+        )
+    )
+    return per_state.select(
+        "state",
+        "orders",
+        F.col("_freight").cast("double").alias("freight"),
+        F.col("_value").cast("double").alias("total_value"),
+        pct_of(F.col("_freight"), F.col("_value")).alias("freight_share_pct"),
+    ).orderBy(F.col("freight_share_pct").desc_nulls_last(), "state")
+
+
+def seller_customer_state_flow(
+    order_items_detail: DataFrame, fact_orders: DataFrame, dim_sellers: DataFrame, dim_customers: DataFrame
+) -> DataFrame:
+    """Delivered lines, revenue and mean delivery days per (seller state, customer state).
+
+    Each delivered line pairs with every row of its seller and of its
+    customer; the mean delivery days is line weighted over lines whose order
+    has a delivery span.  Lines are combined per (seller, customer) before
+    either dimension is joined.
+    """
+    per_order = (
+        delivered(order_items_detail)
+        .groupBy("seller_id", "customer_id", "order_id")
+        .agg(F.count(F.lit(1)).alias("_lines"), money_total("price").alias("_revenue"))
+    )
+    timed = per_order.join(fact_orders.select("order_id", "delivery_days"), "order_id", "left")
+    per_pair = timed.groupBy("seller_id", "customer_id").agg(
+        F.sum("_lines").alias("_lines"),
+        F.sum("_revenue").alias("_revenue"),
+        F.sum(F.col("delivery_days") * F.col("_lines")).alias("_days_sum"),
+        F.sum(F.when(F.col("delivery_days").isNotNull(), F.col("_lines"))).alias("_days_n"),
+    )
+    sellers = dim_sellers.groupBy("seller_id", "seller_state").agg(F.count(F.lit(1)).alias("_s"))
+    customers = dim_customers.groupBy("customer_id", "customer_state").agg(F.count(F.lit(1)).alias("_c"))
+    pairs = per_pair.join(sellers, "seller_id").join(customers, "customer_id")
+    copies = F.col("_s") * F.col("_c")
+    return (
+        pairs.groupBy("seller_state", "customer_state")
+        .agg(
+            F.sum(F.col("_lines") * copies).alias("lines"),
+            F.sum(F.col("_revenue") * copies).cast("double").alias("revenue"),
+            ratio(F.sum(F.col("_days_sum") * copies), F.sum(F.col("_days_n") * copies)).alias("avg_delivery_days"),
+        )
+        .orderBy("seller_state", "customer_state")
+    )

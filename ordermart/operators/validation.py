@@ -30,24 +30,29 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 
 def orphan_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Order lines whose order id is absent from the order export (repeats kept)."""
-    return items.join(orders.select("order_id"), "order_id", "left_anti").select(
+    return items.join(orders.select("order_id").distinct(), "order_id", "left_anti").select(
         "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"
     )
 
 
 def unmatched_order_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Delivered orders whose customer id is absent from the customer export."""
+    known = customers.select("customer_id").distinct()
     return (
         delivered(typed_orders(orders))
-        .join(customers.select("customer_id"), "customer_id", "left_anti")
+        .join(known, "customer_id", "left_anti")
         .select("order_id", "customer_id", month_label("order_purchase_timestamp").alias("order_month"))
     )
 
 
 def unmatched_customer_zips(customers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """Customer rows whose zip prefix has no geolocation point (repeats kept)."""
-    zips = geolocation.select(F.col("geolocation_zip_code_prefix").alias("customer_zip_code_prefix")).where(
-        F.col("customer_zip_code_prefix").isNotNull()
+    # one row per zip: a zip holding many points must not land whole on the
+    # build side of the anti join
+    zips = (
+        geolocation.select(F.col("geolocation_zip_code_prefix").alias("customer_zip_code_prefix"))
+        .where(F.col("customer_zip_code_prefix").isNotNull())
+        .distinct()
     )
     return customers.join(zips, "customer_zip_code_prefix", "left_anti").select(
         "customer_id", "customer_zip_code_prefix", "customer_state"

@@ -41,6 +41,7 @@ def customer_order_stats(fact_orders: DataFrame, extra_keys: tuple[str, ...] = (
         .agg(
             F.count(F.lit(1)).alias("_orders"),
             money_total("total_value").alias("_value"),
+            money_total("freight").alias("_freight"),
             F.sum("review_score").alias("_review_sum"),
             F.count("review_score").alias("_review_n"),
             F.sum("delivery_days").alias("_days_sum"),

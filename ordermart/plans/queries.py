@@ -26,7 +26,8 @@ from ordermart.plans import warehouse as slices
 from ordermart.plans.warehouse import Warehouse, slice_warehouse
 from ordermart.session import checkpoint_base, warehouse_root
 from ordermart.sources.raw import read_raw_table, read_raw_tables
-from ordermart.sources.warehouse import export_json, new_load_id
+from ordermart.sources.warehouse import ensure_database, export_json, new_load_id
+from ordermart.sources.warehouse import replace_table as replace_stored_table
 from ordermart.streaming import orders as streams
 
 DEFAULT_STATES: tuple[str, ...] = ("SA",)
@@ -180,6 +181,14 @@ def warehouse_load(spark: SparkSession, source_dir: str, database: str = WAREHOU
     return jobs.warehouse_load(spark, _raw(spark, source_dir), warehouse_root(spark, database), database)
 
 
+def replace_table(
+    spark: SparkSession, source_dir: str, table: str = "fact_orders", database: str = WAREHOUSE_DATABASE
+) -> DataFrame:
+    """Store one warehouse table built from ``source_dir``, replacing its previous version."""
+    ensure_database(spark, database, warehouse_root(spark, database))
+    return replace_stored_table(spark, _wh(spark, source_dir).table(table), table, warehouse_root(spark, database), database)
+
+
 def view_registration(spark: SparkSession, source_dir: str, database: str = WAREHOUSE_DATABASE) -> DataFrame:
     """Store the warehouse built from ``source_dir``, then register the eight views over it."""
     jobs.warehouse_load(spark, _raw(spark, source_dir), warehouse_root(spark, database), database)
@@ -404,6 +413,18 @@ def seller_late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.seller_late_rate(wh.order_items_detail, wh.fact_orders)
 
 
+def freight_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight's share of delivered order value per customer state."""
+    wh = _wh(spark, source_dir)
+    return insights.freight_share_by_state(wh.fact_orders, wh.dim_customers)
+
+
+def seller_customer_state_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered lines, revenue and delivery days per seller state and customer state."""
+    wh = _wh(spark, source_dir)
+    return insights.seller_customer_state_flow(wh.order_items_detail, wh.fact_orders, wh.dim_sellers, wh.dim_customers)
+
+
 # ----------------------------------------------------------------------- slices
 
 
