@@ -2,31 +2,37 @@
 
 Spark's ``median`` (``percentile``) gathers every distinct value of a group
 into one hash map on one task, and a single group may hold a large share of
-all rows (one zip prefix holds a tenth of the geolocation export).  This
-operator computes the same exact median without ever sorting or buffering a
-whole group in one task:
+all rows (one zip prefix can hold a tenth of the geolocation export or more).
+This operator computes the same exact median while bounding the rows any one
+task has to rank:
 
 1. Repeated values are counted map-side: one row per (group, value, count).
-2. A bounded-memory quantile sketch per group (``percentile_approx``)
-   supplies ``buckets - 1`` cut points that split the group's values into
-   ranges of roughly equal row counts; each value is assigned to its range.
-3. Per-range row counts (at most ``buckets`` rows per group) give, through a
-   small window, the rank interval each range covers and which ranges hold
-   the one or two middle ranks.
-4. Only the values of those ranges are ranked, in windows of one range each,
-   and the middle values are averaged.
-
-Every shuffle is keyed by (group, value) or (group, range), so a hot group is
-spread over many tasks; the join that attaches cut points is an equi-join
-that adaptive execution splits when one group is skewed.  The result is exact
-whatever the sketch's error: the sketch only decides how values are split.
+2. The input's row count fixes a number of value ranges so that a range holds
+   at most about ``rows_per_range`` rows.  With one range (inputs up to that
+   size) every group is ranked directly by a running count over its distinct
+   values in value order.
+3. Otherwise, groups larger than ``rows_per_range`` get cut points from a
+   bounded-memory quantile sketch (``percentile_approx``) that split their
+   values into ranges of roughly equal size; all other groups stay one range.
+   Only those large groups have cut points, and there are at most
+   ``rows / rows_per_range`` of them, so the cut-point table has a proven size
+   bound and is broadcast.  It is also checkpointed: a sketch's result
+   depends on the order partial sketches are merged in, and recomputed tasks
+   must split at the same points.
+4. Per-range row counts (a few rows per group) give each range's rank
+   interval through a small window, and only the ranges holding the one or
+   two middle ranks are ranked, in windows of one range each.
+
+The result is exact whatever the sketch's error: the sketch only decides how
+values are split into ranges.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.session import ensure_checkpoint_dir
@@ -34,12 +40,35 @@ from ordermart.session import ensure_checkpoint_dir
 _MEASURE = "_measure"
 _V = "_v"
 
+# Largest number of ranges a group's values are split into.
+MAX_RANGES = 1024
+
+
+def _within(rank: str, start: str, end: str) -> Column:
+    return (F.col(rank) >= F.col(start)) & (F.col(rank) < F.col(end))
+
+
+def _middle_ranks(total: Column) -> dict[str, Column]:
+    """0-based ranks of the lower and upper middle value among ``total`` values."""
+    return {"_lo": F.floor((total - 1) / 2), "_hi": F.floor(total / 2)}
+
+
+def _medians_by_key(ranked: DataFrame, keys: list[str], value_cols: Sequence[str]) -> DataFrame:
+    """Median per key and measure from rows carrying their rank interval [_cstart, _cend)."""
+    aggs = []
+    for c in value_cols:
+        is_c = F.col(_MEASURE) == F.lit(c)
+        lo = F.max(F.when(is_c & _within("_lo", "_cstart", "_cend"), F.col(_V)))
+        hi = F.max(F.when(is_c & _within("_hi", "_cstart", "_cend"), F.col(_V)))
+        aggs.append(((lo + hi) / 2).alias(c))
+    return ranked.groupBy(*keys).agg(*aggs)
+
 
 def exact_median(
     df: DataFrame,
     keys: Sequence[str],
     value_cols: Sequence[str],
-    buckets: int = 64,
+    rows_per_range: int = 2_000_000,
     accuracy: int = 10000,
     durable_cuts: bool = True,
 ) -> DataFrame:
@@ -49,12 +78,11 @@ def exact_median(
     gets a NULL median, and a group with no value at all is absent (callers
     left-join it to their own group list).  With an even number of values the
     median is the mean of the two middle values; repeated values count each
-    time.  Output columns are ``keys`` followed by ``value_cols`` (as doubles).
+    time.  Output columns are ``keys`` followed by ``value_cols`` (doubles).
 
-    ``durable_cuts`` checkpoints the cut points (one row per group) so that
-    every consumer, including tasks recomputed after an executor is lost,
-    splits values at the same points; it needs the session's checkpoint
-    folder.
+    ``rows_per_range`` bounds the rows one task ranks in one window;
+    ``durable_cuts`` checkpoints the cut points of large groups (it needs the
+    session's checkpoint folder).  Counting the input runs one small job.
     """
     keys = list(keys)
     gk = keys + [_MEASURE]
@@ -69,59 +97,51 @@ def exact_median(
     # 1. distinct values with their multiplicity, combined map-side
     distinct_values = present.groupBy(*gk, _V).agg(F.count(F.lit(1)).alias("_n"))
 
-    # 2. cut points from a bounded-memory sketch per group
-    if buckets > 1:
-        fractions = [i / buckets for i in range(1, buckets)]
-        cuts = present.groupBy(*gk).agg(F.percentile_approx(_V, fractions, accuracy).alias("_cuts"))
-        if durable_cuts:
-            # A sketch's result depends on the order partial sketches are
-            # merged in; a recomputed stage must see the same cut points, so
-            # they are written once to the checkpoint folder.
-            ensure_checkpoint_dir(df.sparkSession)
-            cuts = cuts.checkpoint(eager=True)
-        ranged = distinct_values.join(cuts, gk).select(
-            *gk,
-            _V,
-            "_n",
-            F.size(F.filter("_cuts", lambda c: c < F.col(_V))).alias("_b"),
+    # 2. how many ranges a group may need: no group is larger than the input
+    ranges = min(MAX_RANGES, max(1, math.ceil(df.count() / rows_per_range)))
+    if ranges == 1:
+        in_order = Window.partitionBy(*gk).orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = (
+            distinct_values.withColumn("_cend", F.sum("_n").over(in_order))
+            .withColumn("_total", F.sum("_n").over(Window.partitionBy(*gk)))
+            .withColumn("_cstart", F.col("_cend") - F.col("_n"))
+            .withColumns(_middle_ranks(F.col("_total")))
         )
-    else:
-        ranged = distinct_values.withColumn("_b", F.lit(0))
+        return _medians_by_key(ranked, keys, value_cols)
+
+    # 3. cut points for the groups too large for one range
+    fractions = [i / ranges for i in range(1, ranges)]
+    cuts = (
+        present.groupBy(*gk)
+        .agg(F.count(F.lit(1)).alias("_size"), F.percentile_approx(_V, fractions, accuracy).alias("_cuts"))
+        .where(F.col("_size") > rows_per_range)
+        .select(*gk, "_cuts")
+    )
+    if durable_cuts:
+        ensure_checkpoint_dir(df.sparkSession)
+        cuts = cuts.checkpoint(eager=True)
+    ranged = distinct_values.join(F.broadcast(cuts), gk, "left").select(
+        *gk,
+        _V,
+        "_n",
+        F.coalesce(F.size(F.filter("_cuts", lambda c: c < F.col(_V))), F.lit(0)).alias("_b"),
+    )
 
-    # 3. rank interval of every range, and the ranges holding the middle ranks
+    # 4. rank interval of every range, and the ranges holding the middle ranks
     per_range = ranged.groupBy(*gk, "_b").agg(F.sum("_n").alias("_bn"))
-    in_order = Window.partitionBy(*gk).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*gk)
+    range_order = Window.partitionBy(*gk).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_range = (
-        per_range.withColumn("_end", F.sum("_bn").over(in_order))
-        .withColumn("_total", F.sum("_bn").over(whole))
+        per_range.withColumn("_end", F.sum("_bn").over(range_order))
+        .withColumn("_total", F.sum("_bn").over(Window.partitionBy(*gk)))
         .withColumn("_start", F.col("_end") - F.col("_bn"))
-        .withColumn("_lo", F.floor((F.col("_total") - 1) / 2))
-        .withColumn("_hi", F.floor(F.col("_total") / 2))
+        .withColumns(_middle_ranks(F.col("_total")))
+    )
+    targets = per_range.where(_within("_lo", "_start", "_end") | _within("_hi", "_start", "_end")).select(
+        *gk, "_b", "_start", "_lo", "_hi"
     )
-
-    def holds(rank: str):
-        return (F.col(rank) >= F.col("_start")) & (F.col(rank) < F.col("_end"))
-
-    targets = per_range.where(holds("_lo") | holds("_hi")).select(*gk, "_b", "_start", "_lo", "_hi")
-
-    # 4. rank values inside the chosen ranges only
     candidates = ranged.join(targets, gk + ["_b"])
     within = Window.partitionBy(*gk, "_b").orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = candidates.withColumn("_cend", F.col("_start") + F.sum("_n").over(within)).withColumn(
         "_cstart", F.col("_cend") - F.col("_n")
     )
-
-    def at(rank: str):
-        return (F.col(rank) >= F.col("_cstart")) & (F.col(rank) < F.col("_cend"))
-
-    middles = ranked.groupBy(*gk).agg(
-        F.max(F.when(at("_lo"), F.col(_V))).alias("_vlo"),
-        F.max(F.when(at("_hi"), F.col(_V))).alias("_vhi"),
-    )
-    medians = middles.select(*gk, ((F.col("_vlo") + F.col("_vhi")) / 2).alias("_median"))
-
-    # back to one column per measure
-    return medians.groupBy(*keys).agg(
-        *[F.max(F.when(F.col(_MEASURE) == c, F.col("_median"))).alias(c) for c in value_cols]
-    )
+    return _medians_by_key(ranked, keys, value_cols)

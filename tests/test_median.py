@@ -1,4 +1,8 @@
-"""The distributed exact median against a brute-force median."""
+"""The distributed exact median against a brute-force median.
+
+``rows_per_range`` is varied so that no group, only the hot group, or most
+groups are split into value ranges.
+"""
 
 from __future__ import annotations
 
@@ -24,8 +28,8 @@ def brute(rows):
     }
 
 
-@pytest.mark.parametrize("buckets", [1, 4, 64])
-def test_exact_median_matches_brute_force(spark, buckets):
+@pytest.mark.parametrize("rows_per_range", [10_000_000, 500, 5])
+def test_exact_median_matches_brute_force(spark, rows_per_range):
     rnd = random.Random(7)
     rows = []
     # one hot key holding most rows, with many repeated values
@@ -37,7 +41,8 @@ def test_exact_median_matches_brute_force(spark, buckets):
     rows.append((99, None, None))  # a key with no value at all
     rows.append((98, 5.0, None))  # one value, other measure all NULL
     df = spark.createDataFrame(rows, "k int, a double, b double").repartition(7)
-    got = {r.k: (r.a, r.b) for r in exact_median(df, ["k"], ["a", "b"], buckets=buckets).collect()}
+    medians = exact_median(df, ["k"], ["a", "b"], rows_per_range=rows_per_range)
+    got = {r.k: (r.a, r.b) for r in medians.collect()}
     expected = brute(rows)
     expected.pop(99)
     assert set(got) == set(expected)
