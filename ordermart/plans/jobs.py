@@ -15,20 +15,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.views import all_views
-from ordermart.plans.warehouse import TABLE_NAMES, Warehouse
-from ordermart.sources.warehouse import load_warehouse, register_views, stored_tables
+from ordermart.plans.warehouse import TABLE_COLUMNS, TABLE_NAMES, Warehouse
+from ordermart.sources.warehouse import Layout, load_warehouse, register_views, stored_tables
 
+# Storage layout for very large warehouses: the order fact and the customer
+# dimension bucketed alike on customer_id, so the per-customer aggregation
+# and the join to customers read co-located buckets without a shuffle; both
+# facts partitioned by purchase month, so half-year slices read six months'
+# folders.  Bucket counts should give buckets of a few hundred MB.
+LAYOUT_AT_SCALE: dict[str, Layout] = {
+    "fact_orders": Layout(partition_by=("order_month",), bucket_by=("customer_id",), buckets=4096),
+    "dim_customers": Layout(bucket_by=("customer_id",), buckets=4096),
+    "order_items_detail": Layout(partition_by=("order_month",)),
+}
 
-def warehouse_load(spark: SparkSession, raw: Mapping[str, DataFrame], root: str, database: str) -> DataFrame:
+
+def warehouse_load(
+    spark: SparkSession,
+    raw: Mapping[str, DataFrame],
+    root: str,
+    database: str,
+    layouts: Mapping[str, Layout] | None = None,
+) -> DataFrame:
     """Build and store the six tables; return (table_name, rows) read back from storage."""
     wh = Warehouse.from_raw(raw)
     builders = {name: (lambda name=name: wh.table(name)) for name in TABLE_NAMES}
-    return load_warehouse(spark, builders, root, database)
+    return load_warehouse(spark, builders, root, database, layouts=layouts)
 
 
 def stored_warehouse(spark: SparkSession, database: str) -> Warehouse:
     """The warehouse as currently stored in ``database``."""
-    return Warehouse.from_frames(stored_tables(spark, database, TABLE_NAMES))
+    return Warehouse.from_frames(stored_tables(spark, database, TABLE_COLUMNS))
 
 
 def view_registration(spark: SparkSession, database: str) -> DataFrame:
@@ -40,9 +57,19 @@ def view_registration(spark: SparkSession, database: str) -> DataFrame:
     return register_views(spark, views)
 
 
-def etl_full_refresh(spark: SparkSession, raw: Mapping[str, DataFrame], root: str, database: str) -> DataFrame:
-    """Read, build, store, register views; return stored counts plus a ``total`` row."""
-    counts = warehouse_load(spark, raw, root, database)
+def etl_full_refresh(
+    spark: SparkSession,
+    raw: Mapping[str, DataFrame],
+    root: str,
+    database: str,
+    layouts: Mapping[str, Layout] | None = None,
+) -> DataFrame:
+    """Read, build, store, register views; return stored counts plus a ``total`` row.
+
+    ``layouts`` (for example :data:`LAYOUT_AT_SCALE`) partitions and buckets
+    the stored tables; by default they are plain Parquet folders.
+    """
+    counts = warehouse_load(spark, raw, root, database, layouts)
     view_registration(spark, database)
     # one pass over the stored counts yields every table's row and the total
     return counts.rollup("table_name").agg(F.sum("rows").cast("bigint").alias("rows")).select(

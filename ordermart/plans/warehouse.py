@@ -28,6 +28,29 @@ TABLE_NAMES = (
     "order_items_detail",
 )
 
+# Column order of every warehouse table.
+TABLE_COLUMNS: dict[str, tuple[str, ...]] = {
+    "dim_products": (
+        "product_id",
+        "category",
+        "product_weight_g",
+        "product_length_cm",
+        "product_height_cm",
+        "product_width_cm",
+    ),
+    "dim_customers": (
+        "customer_id",
+        "customer_unique_id",
+        "customer_zip_code_prefix",
+        "customer_city",
+        "customer_state",
+    ),
+    "dim_sellers": ("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"),
+    "dim_geography": ("zip_code_prefix", "lat", "lng", "city", "state"),
+    "fact_orders": star.FACT_ORDER_COLUMNS,
+    "order_items_detail": star.ITEM_DETAIL_COLUMNS,
+}
+
 
 class Warehouse:
     """Four dimensions and two facts, each built on first access."""

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from dataclasses import dataclass
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -36,20 +37,52 @@ def ensure_database(spark: SparkSession, database: str, root: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}'")
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How one warehouse table is laid out in storage.
+
+    ``partition_by`` writes one folder per value (readers filtering on those
+    columns skip the other folders); ``buckets`` hashes rows on
+    ``bucket_by`` into that many files per partition, so joins and
+    aggregations on those columns between tables with the same bucket count
+    need no shuffle.
+    """
+
+    partition_by: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
+    buckets: int = 0
+
+
 def replace_table(
-    spark: SparkSession, df: DataFrame, name: str, root: str, database: str, load_id: str | None = None
+    spark: SparkSession,
+    df: DataFrame,
+    name: str,
+    root: str,
+    database: str,
+    load_id: str | None = None,
+    layout: Layout | None = None,
 ) -> DataFrame:
     """Store ``df`` as table ``database.name``, replacing any earlier version.
 
-    Returns a one-row DataFrame (``table_name``, ``rows``) counting the rows
-    read back from the stored table.
+    The rows go to a new folder; the catalog entry is then pointed at it
+    (dropping an external table's entry leaves its files alone).  Returns a
+    one-row DataFrame (``table_name``, ``rows``) counting the rows read back
+    from the stored table.
     """
     load_id = load_id or new_load_id()
+    layout = layout or Layout()
     path = f"{root.rstrip('/')}/{name}/load-{load_id}"
-    df.write.mode("errorifexists").parquet(path)
     qualified = f"`{database}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+    writer = df.write.format("parquet").option("path", path)
+    if layout.partition_by:
+        writer = writer.partitionBy(*layout.partition_by)
+    if layout.buckets and layout.bucket_by:
+        writer = writer.bucketBy(layout.buckets, *layout.bucket_by).sortBy(*layout.bucket_by)
+        writer.mode("overwrite").saveAsTable(f"{database}.{name}")
+    else:
+        writer.mode("errorifexists").save()
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
     return spark.table(qualified).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(name).alias("table_name"), "rows"
     )
@@ -61,6 +94,7 @@ def load_warehouse(
     root: str,
     database: str,
     parallel: int | None = None,
+    layouts: Mapping[str, Layout] | None = None,
 ) -> DataFrame:
     """Store every table (one load id for all) and return the counts read back.
 
@@ -68,23 +102,31 @@ def load_warehouse(
     tables are independent, so they are built and written as concurrent
     Spark jobs (``parallel`` at a time, all by default), letting the
     scheduler fill the cluster with the stages of several tables at once.
+    ``layouts`` optionally partitions or buckets tables by name.
     """
     ensure_database(spark, database, root)
     load_id = new_load_id()
+    layouts = layouts or {}
 
     def store(item: tuple[str, DataFrame | Callable[[], DataFrame]]) -> DataFrame:
         name, table = item
         df = table() if callable(table) else table
-        return replace_table(spark, df, name, root, database, load_id)
+        return replace_table(spark, df, name, root, database, load_id, layouts.get(name))
 
     with ThreadPoolExecutor(max_workers=parallel or max(1, len(tables))) as pool:
         counts = list(pool.map(store, tables.items()))
     return reduce(DataFrame.unionByName, counts)
 
 
-def stored_tables(spark: SparkSession, database: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
-    """The stored tables of the warehouse database, by name."""
-    return {name: spark.table(f"`{database}`.`{name}`") for name in names}
+def stored_tables(
+    spark: SparkSession, database: str, columns: Mapping[str, tuple[str, ...]]
+) -> dict[str, DataFrame]:
+    """The stored tables of the warehouse database, by name, in their column order.
+
+    Partition columns come last in a partitioned table's files; selecting the
+    table's columns restores its order.
+    """
+    return {name: spark.table(f"`{database}`.`{name}`").select(*cols) for name, cols in columns.items()}
 
 
 def register_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from ordermart.operators import views
 from ordermart.plans import jobs
-from ordermart.plans.warehouse import TABLE_NAMES, Warehouse
+from ordermart.plans.warehouse import TABLE_NAMES, Warehouse, slice_by_half_year
 from ordermart.session import warehouse_root
 from ordermart.sources.raw import read_raw_tables
+from ordermart.sources.warehouse import Layout
 from tests.conftest import data_dir
 from tests.rows import norm_rows
 
@@ -34,3 +36,33 @@ def test_views_over_stored_tables_match_views_over_plans(spark):
     assert len(counts) == 8
     for name, n in counts.items():
         assert spark.sql(f"SELECT count(*) AS n FROM {name}").first().n == n
+
+
+def test_partitioned_and_bucketed_layout_gives_same_views_with_fewer_shuffles(spark):
+    raw = read_raw_tables(spark, data_dir("sf0.01"))
+    layouts = {
+        "fact_orders": Layout(partition_by=("order_month",), bucket_by=("customer_id",), buckets=4),
+        "dim_customers": Layout(bucket_by=("customer_id",), buckets=4),
+        "order_items_detail": Layout(partition_by=("order_month",)),
+    }
+    jobs.warehouse_load(spark, raw, warehouse_root(spark, "layout_test"), "layout_test", layouts).collect()
+    jobs.warehouse_load(spark, raw, warehouse_root(spark, "flat_test"), "flat_test").collect()
+    laid_out = jobs.stored_warehouse(spark, "layout_test")
+    flat = jobs.stored_warehouse(spark, "flat_test")
+    assert laid_out.fact_orders.columns == flat.fact_orders.columns
+    built = Warehouse.from_raw(raw)
+    for view in (views.revenue_by_state, views.monthly_revenue):
+        args = ("fact_orders", "dim_customers") if view is views.revenue_by_state else ("fact_orders",)
+        expected = norm_rows(view(*[built.table(a) for a in args]).collect())
+        assert norm_rows(view(*[laid_out.table(a) for a in args]).collect()) == expected
+    sliced = slice_by_half_year(laid_out, 2020, 2)
+    assert "PartitionFilters: [isnotnull(order_month" in plan_text(sliced.fact_orders)
+
+    def shuffles(wh):
+        return plan_text(views.revenue_by_state(wh.fact_orders, wh.dim_customers)).count("Exchange hashpartitioning")
+
+    assert shuffles(laid_out) < shuffles(flat)
+
+
+def plan_text(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
