@@ -18,13 +18,16 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution (runtime broadcast of
-# small sides by measured size, partition coalescing, skew-join splitting)
-# and wall-clock (UTC) session time.
+# small sides by measured size, partition coalescing, skew-join splitting),
+# wall-clock (UTC) session time, and no Python call-site capture on every
+# DataFrame call (it costs several JVM round trips per call when building
+# plans; errors still name the failing operator).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -145,13 +145,15 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _bind(df: DataFrame, name: str) -> DataFrame:
-    """Select the declared columns by name, cast to the declared types."""
+    """Select the declared columns by name, cast to the declared types where they differ."""
     declared = RAW_SCHEMAS[name]
-    present = set(df.columns)
+    present = dict(df.dtypes)
     missing = [c for c, _ in declared if c not in present]
     if missing:
         raise RawTableError(f"{name} lacks required column(s): {', '.join(missing)}")
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in declared])
+    if all(present[c] == t for c, t in declared):
+        return df.select(*[c for c, _ in declared])
+    return df.select(*[c if present[c] == t else F.col(c).cast(t).alias(c) for c, t in declared])
 
 
 def read_raw_table(
