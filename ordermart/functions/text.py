@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 # of anything else.  Title case works run by run.
 _CASED_RUNS = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]+|[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]+"
 
+# Text of lower- and upper-case letters separated by spaces only, where
+# Spark's initcap already gives the same result.
+_LETTERS_AND_SPACES = r"^[\p{IsLowercase}\p{IsUppercase} ]*$"
+
 
 def title_case(col: Column | str) -> Column:
     """Upper-case the first letter of every run of cased letters, lower-case the rest.
@@ -20,11 +24,13 @@ def title_case(col: Column | str) -> Column:
 
     The text is split into alternating runs; ``initcap`` of a run of cased
     letters capitalises its first letter and lower-cases the rest, and leaves
-    a run without cased letters unchanged.
+    a run without cased letters unchanged.  Text of letters and spaces alone,
+    most city names, takes ``initcap`` directly.
     """
     c = F.col(col) if isinstance(col, str) else col
     runs = F.regexp_extract_all(c, F.lit(_CASED_RUNS), 0)
-    return F.when(c.isNotNull(), F.array_join(F.transform(runs, F.initcap), ""))
+    by_runs = F.array_join(F.transform(runs, F.initcap), "")
+    return F.when(c.rlike(_LETTERS_AND_SPACES), F.initcap(c)).when(c.isNotNull(), by_runs)
 
 
 def category_label(english: Column | str, original: Column | str) -> Column:

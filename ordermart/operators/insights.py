@@ -61,6 +61,18 @@ def state_month_revenue(fact_orders: DataFrame, dim_customers: DataFrame) -> Dat
     )
 
 
+def state_month_revenue_wide(state_month_revenue: DataFrame, months: list[str] | None = None) -> DataFrame:
+    """The revenue heatmap in wide form: one row per state, one revenue column per month.
+
+    ``months`` fixes the columns; left out, Spark finds the distinct months
+    first (a small job over the already aggregated rows; months are bounded
+    by the calendar).  Cells without orders are NULL.
+    """
+    grouped = state_month_revenue.where(F.col("order_month").isNotNull()).groupBy("state")
+    pivoted = grouped.pivot("order_month", sorted(months) if months is not None else None)
+    return pivoted.agg(F.first("revenue")).orderBy("state")
+
+
 def state_month_late_rate(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Late heatmap: delivered orders with a delivery date and late share per (state, month)."""
     stats = customer_order_stats(fact_orders, ("order_month",))

@@ -132,3 +132,14 @@ def test_dashboard_extract_subtotals(wh):
     assert len(grand) == 1 and grand[0].orders == 4 and grand[0].revenue == 393.0
     per_state = {r.state: r.orders for r in rows if r.all_halves and not r.all_states}
     assert per_state == {"SP": 3, "RJ": 1}
+
+
+def test_state_month_heatmap_wide_form(wh):
+    long = insights.state_month_revenue(wh.fact_orders, wh.dim_customers)
+    wide = insights.state_month_revenue_wide(long)
+    rows = {r.state: r.asDict() for r in wide.collect()}
+    assert set(wide.columns) == {"state", "2017-11", "2017-12"}
+    assert rows["SP"]["2017-11"] == 385.0 and rows["SP"]["2017-12"] is None
+    assert rows["RJ"]["2017-11"] == 8.0
+    fixed = insights.state_month_revenue_wide(long, ["2017-11", "2018-01"])
+    assert fixed.columns == ["state", "2017-11", "2018-01"]

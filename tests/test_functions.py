@@ -24,6 +24,9 @@ TITLE_CASES = [
     "rio_de_janeiro",
     "o'neil-smith jr.",
     "x1y2z",
+    "SAO JOSE DOS CAMPOS",
+    "rio  de   janeiro",
+    " leading blank",
 ]
 
 
