@@ -137,6 +137,15 @@ def dim_geography(geolocation: DataFrame, order_col: str = "src_line") -> DataFr
     )
 
 
+def geography_keys(geolocation: DataFrame) -> DataFrame:
+    """The zip prefixes of the geography dimension (one row per non-NULL zip)."""
+    return (
+        geolocation.where(F.col("geolocation_zip_code_prefix").isNotNull())
+        .select(F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"))
+        .distinct()
+    )
+
+
 # --------------------------------------------------------------------- rollups
 
 

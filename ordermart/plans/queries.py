@@ -204,9 +204,14 @@ def etl_full_refresh(spark: SparkSession, source_dir: str, database: str = WAREH
 
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Counts of every raw and built table plus the warehouse total."""
+    """Counts of every raw and built table plus the warehouse total.
+
+    The geography dimension has one row per distinct non-NULL zip prefix, so
+    its count is taken from the zips alone without computing the medians.
+    """
     raw = _raw(spark, source_dir)
-    return reports.table_row_counts(raw, Warehouse.from_raw(raw).tables())
+    built = Warehouse.from_raw(raw).with_tables(dim_geography=star.geography_keys(raw["raw_geolocation"]))
+    return reports.table_row_counts(raw, built.tables())
 
 
 def dimension_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
