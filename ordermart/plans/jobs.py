@@ -72,6 +72,7 @@ def etl_full_refresh(
     counts = warehouse_load(spark, raw, root, database, layouts)
     view_registration(spark, database)
     # one pass over the stored counts yields every table's row and the total
-    return counts.rollup("table_name").agg(F.sum("rows").cast("bigint").alias("rows")).select(
+    report = counts.rollup("table_name").agg(F.sum("rows").cast("bigint").alias("rows")).select(
         F.coalesce(F.col("table_name"), F.lit("total")).alias("table_name"), "rows"
     )
+    return report.orderBy(F.col("table_name") == F.lit("total"), "table_name")
