@@ -23,6 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ordermart.functions.numbers import rounded_pct
 from ordermart.operators.star import typed_orders
@@ -82,8 +83,13 @@ def start_counting(
     """Start a stateful count stream writing changed groups to the ``sink`` log.
 
     ``available_now`` processes everything present and stops; otherwise the
-    query keeps running with ``processing_time`` micro-batches.
+    query keeps running with ``processing_time`` micro-batches.  The log is
+    created empty first, so its current result can be read before any file
+    has arrived.
     """
+    log_schema = StructType([*counts.schema.fields, StructField("_batch", LongType())])
+    empty = counts.sparkSession.createDataFrame([], log_schema)
+    empty.write.mode("append").parquet(sink)
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)

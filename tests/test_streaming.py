@@ -65,3 +65,12 @@ def test_daily_stream_counts_late_rows(spark, scratch_dir):
         F.count(F.lit(1)).alias("orders"), F.count_if(F.col("order_status") == "delivered").alias("delivered_orders")
     )
     assert norm_rows(got.collect()) == norm_rows(expected.collect())
+
+
+def test_stream_over_empty_folder_is_empty(spark, scratch_dir):
+    exports = os.path.join(scratch_dir, "exports")
+    os.makedirs(exports)
+    ckpt, sink = os.path.join(scratch_dir, "ckpt"), os.path.join(scratch_dir, "sink")
+    got = run_order_funnel(spark, exports, ckpt, sink)
+    assert got.collect() == []
+    assert got.columns == ["order_status", "orders", "pct"]
