@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from ordermart.sources.raw import RAW_TABLES, RawTableError, read_raw_table, read_raw_tables
+from ordermart.sources.raw import RAW_TABLES, RawTableError, forget_schemas, read_raw_table, read_raw_tables
 from tests.conftest import data_dir
 
 
@@ -82,3 +82,17 @@ def test_parquet_exports_bind_declared_types(spark):
     assert list(raw) == list(RAW_TABLES)
     assert dict(raw["raw_order_payments"].dtypes)["src_line"] == "bigint"
     assert dict(raw["raw_order_items"].dtypes)["order_item_id"] == "int"
+
+
+def test_remembered_schema_is_refreshed_by_forget_schemas(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "raw_sellers.parquet")
+    full = spark.createDataFrame(
+        [("s1", 1000, "x", "SP")],
+        "seller_id string, seller_zip_code_prefix int, seller_city string, seller_state string",
+    )
+    full.write.parquet(path)
+    assert read_raw_table(spark, scratch_dir, "raw_sellers").count() == 1
+    full.drop("seller_city").write.mode("overwrite").parquet(path)
+    forget_schemas()
+    with pytest.raises(RawTableError, match="seller_city"):
+        read_raw_table(spark, scratch_dir, "raw_sellers")
