@@ -157,7 +157,12 @@ def _bind(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_raw_table(
-    spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet", line_sep: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    name: str,
+    fmt: str = "parquet",
+    line_sep: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read one raw export by name, bound to its declared schema.
 
@@ -171,6 +176,11 @@ def read_raw_table(
     ``line_sep`` names the CSV record separator (CR LF or LF).  Given, quoted
     text is kept byte for byte; left out, separators are detected per file
     and a CR LF inside a quoted field is read as LF.
+
+    ``multi_line`` lets quoted fields span lines, which makes every CSV file
+    one task; an export known to hold one record per line can turn it off so
+    large files are split across tasks (it then needs its own ``src_line``
+    column where file order matters).
     """
     if name not in RAW_SCHEMAS:
         raise RawTableError(f"unknown raw table {name!r}; expected one of {', '.join(RAW_TABLES)}")
@@ -178,11 +188,15 @@ def read_raw_table(
     if fmt == "parquet":
         return _bind(_read_parquet(spark, f"{base}/{name}.parquet"), name)
     if fmt == "csv":
-        reader = spark.read.options(header=True, multiLine=True, escape='"', inferSchema=False, encoding="UTF-8")
+        reader = spark.read.options(
+            header=True, multiLine=multi_line, escape='"', inferSchema=False, encoding="UTF-8"
+        )
         if line_sep:
             reader = reader.option("lineSep", line_sep)
         df = reader.csv(f"{base}/{name}.csv")
         if name in _ORDERED and "src_line" not in df.columns:
+            if not multi_line:
+                raise RawTableError(f"{name} needs a src_line column when read with multi_line=False")
             # One file per export, read as one split (multiLine), so the
             # generated id ascends in file order.
             df = df.withColumn("src_line", F.monotonically_increasing_id())

@@ -96,3 +96,18 @@ def test_remembered_schema_is_refreshed_by_forget_schemas(spark, scratch_dir):
     forget_schemas()
     with pytest.raises(RawTableError, match="seller_city"):
         read_raw_table(spark, scratch_dir, "raw_sellers")
+
+
+def test_single_line_csv_can_be_split(spark, scratch_dir):
+    rows = "".join(f"c{i},u{i},{1000 + i},city {i},SP\n" for i in range(200))
+    write(
+        scratch_dir,
+        "raw_customers",
+        "customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state\n" + rows,
+    )
+    df = read_raw_table(spark, scratch_dir, "raw_customers", fmt="csv", multi_line=False)
+    assert df.count() == 200
+    write(scratch_dir, "raw_geolocation", "geolocation_zip_code_prefix,geolocation_lat,geolocation_lng,"
+          "geolocation_city,geolocation_state\n1000,1.0,2.0,x,SP\n")
+    with pytest.raises(RawTableError, match="src_line"):
+        read_raw_table(spark, scratch_dir, "raw_geolocation", fmt="csv", multi_line=False)
