@@ -11,6 +11,7 @@ FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "Broadcas
 NOT_PLANNED = {
     "etl_full_refresh",
     "warehouse_load",
+    "replace_table",
     "view_registration",
     "dashboard_extract",
     "stream_order_funnel",
