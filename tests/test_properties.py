@@ -64,3 +64,20 @@ def test_results_do_not_depend_on_partitioning(spark):
         return sorted(tuple(r) for r in w.dim_geography.collect())
 
     assert geography(base) == geography(other)
+
+
+def test_facts_keep_one_row_per_source_row(spark, wh):
+    raw = read_raw_tables(spark, data_dir("odd"))
+    assert wh.fact_orders.count() == raw["raw_orders"].count()
+    assert wh.order_items_detail.count() == raw["raw_order_items"].count()
+
+
+def test_views_sort_nulls_last(wh):
+    months = [r.order_month for r in views.monthly_revenue(wh.fact_orders).collect()]
+    present = [m for m in months if m is not None]
+    assert months == sorted(present) + [None] * (len(months) - len(present))
+    paid = [r.total_paid for r in views.payment_methods(wh.fact_orders).collect()]
+    known = [p for p in paid if p is not None]
+    assert paid == sorted(known, reverse=True) + [None] * (len(paid) - len(known))
+    counts = [r.orders for r in views.order_funnel(wh.fact_orders).collect()]
+    assert counts == sorted(counts, reverse=True)
