@@ -20,7 +20,11 @@ def data_root() -> str:
 
 
 def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
+    """One table folder under TEST_DATA_DIR; the optional ``odd`` copy may be absent."""
+    path = os.path.join(data_root(), name)
+    if name == "odd" and not os.path.isdir(path):
+        pytest.skip("the odd copy of the tables (NULLs, repeated rows and keys) is not present")
+    return path
 
 
 @pytest.fixture(scope="session")
