@@ -22,6 +22,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,13 +82,30 @@ def replace_table(
         writer.mode("overwrite").saveAsTable(f"{database}.{name}")
     else:
         writer.mode("errorifexists").save()
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+        _point_table_at(spark, database, name, path)
     return spark.table(qualified).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(name).alias("table_name"), "rows"
     )
 
 
+def _point_table_at(spark: SparkSession, database: str, name: str, path: str, attempts: int = 3) -> None:
+    """Point the catalog entry ``database.name`` at ``path`` (an external table).
+
+    Dropping an external table's entry leaves its files alone.  If another
+    load recreates the entry between the drop and the create, the swap is
+    tried again, so the last writer wins.
+    """
+    qualified = f"`{database}`.`{name}`"
+    for attempt in range(attempts):
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        try:
+            spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+            return
+        except AnalysisException:
+            if attempt == attempts - 1 or not spark.catalog.tableExists(f"{database}.{name}"):
+                raise
+
+
 def load_warehouse(
     spark: SparkSession,
     tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
