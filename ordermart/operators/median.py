@@ -71,6 +71,7 @@ def exact_median(
     rows_per_range: int = 2_000_000,
     accuracy: int = 10000,
     durable_cuts: bool = True,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """One row per distinct ``keys`` with a value: the exact median of each column.
 
@@ -82,7 +83,9 @@ def exact_median(
 
     ``rows_per_range`` bounds the rows one task ranks in one window;
     ``durable_cuts`` checkpoints the cut points of large groups (it needs the
-    session's checkpoint folder).  Counting the input runs one small job.
+    session's checkpoint folder).  ``row_bound`` is an upper bound on the
+    rows of any group, such as the row count of an unfiltered source table
+    (answered from file metadata); without it the input is counted.
     """
     keys = list(keys)
     gk = keys + [_MEASURE]
@@ -98,7 +101,8 @@ def exact_median(
     distinct_values = present.groupBy(*gk, _V).agg(F.count(F.lit(1)).alias("_n"))
 
     # 2. how many ranges a group may need: no group is larger than the input
-    ranges = min(MAX_RANGES, max(1, math.ceil(df.count() / rows_per_range)))
+    bound = row_bound if row_bound is not None else df.count()
+    ranges = min(MAX_RANGES, max(1, math.ceil(bound / rows_per_range)))
     if ranges == 1:
         in_order = Window.partitionBy(*gk).orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ranked = (

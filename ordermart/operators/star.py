@@ -131,7 +131,8 @@ def dim_geography(geolocation: DataFrame, order_col: str = "src_line") -> DataFr
         first_by("city", "_order").alias("city"),
         first_by("state", "_order").alias("state"),
     )
-    medians = exact_median(geo, ["zip_code_prefix"], ["lat", "lng"])
+    # the whole export's row count bounds every zip's rows and needs no scan
+    medians = exact_median(geo, ["zip_code_prefix"], ["lat", "lng"], row_bound=geolocation.count())
     return firsts.join(medians, "zip_code_prefix", "left").select(
         "zip_code_prefix", "lat", "lng", title_case("city").alias("city"), "state"
     )
