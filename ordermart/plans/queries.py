@@ -309,6 +309,12 @@ def state_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.state_month_revenue(wh.fact_orders, wh.dim_customers)
 
 
+def state_month_revenue_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue heatmap in wide form: one row per state, one column per purchase month."""
+    wh = _wh(spark, source_dir)
+    return insights.state_month_revenue_wide(insights.state_month_revenue(wh.fact_orders, wh.dim_customers))
+
+
 def state_month_late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Late share per customer state and month."""
     wh = _wh(spark, source_dir)
