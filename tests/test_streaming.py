@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from ordermart.operators import views
 from ordermart.plans.warehouse import Warehouse
 from ordermart.sources.raw import read_raw_tables
-from ordermart.streaming.orders import run_daily_orders, run_order_funnel
+from ordermart.streaming.orders import (
+    latest_counts,
+    read_order_stream,
+    run_daily_orders,
+    run_order_funnel,
+    start_counting,
+    status_counts,
+)
 from tests.conftest import data_dir
 from tests.rows import norm_rows
 
@@ -74,3 +81,22 @@ def test_stream_over_empty_folder_is_empty(spark, scratch_dir):
     got = run_order_funnel(spark, exports, ckpt, sink)
     assert got.collect() == []
     assert got.columns == ["order_status", "orders", "pct"]
+
+
+def test_running_stream_picks_up_new_files(spark, scratch_dir):
+    exports = os.path.join(scratch_dir, "exports")
+    raw, files = split_orders(spark, os.path.join(scratch_dir, "staging"), 2)
+    ckpt, sink = os.path.join(scratch_dir, "ckpt"), os.path.join(scratch_dir, "sink")
+    deliver(files[:1], exports)
+    query = start_counting(
+        status_counts(read_order_stream(spark, exports)), ckpt, sink, available_now=False, processing_time="1 second"
+    )
+    try:
+        query.processAllAvailable()
+        partial = sum(r.orders for r in latest_counts(spark, sink, ["order_status"], ["orders"]).collect())
+        deliver(files[1:], exports)
+        query.processAllAvailable()
+        final = latest_counts(spark, sink, ["order_status"], ["orders"])
+        assert partial < raw["raw_orders"].count() == sum(r.orders for r in final.collect())
+    finally:
+        query.stop()
