@@ -107,7 +107,7 @@ def test_single_line_csv_can_be_split(spark, scratch_dir):
     )
     df = read_raw_table(spark, scratch_dir, "raw_customers", fmt="csv", multi_line=False)
     assert df.count() == 200
-    write(scratch_dir, "raw_geolocation", "geolocation_zip_code_prefix,geolocation_lat,geolocation_lng,"
-          "geolocation_city,geolocation_state\n1000,1.0,2.0,x,SP\n")
+    header = "geolocation_zip_code_prefix,geolocation_lat,geolocation_lng,geolocation_city,geolocation_state\n"
+    write(scratch_dir, "raw_geolocation", header + "1000,1.0,2.0,x,SP\n")
     with pytest.raises(RawTableError, match="src_line"):
         read_raw_table(spark, scratch_dir, "raw_geolocation", fmt="csv", multi_line=False)
