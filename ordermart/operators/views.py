@@ -15,6 +15,8 @@ the group keys as tie-breakers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -245,6 +247,27 @@ VIEW_NAMES = (
 )
 
 
+def view_builders(
+    fact_orders: DataFrame,
+    order_items_detail: DataFrame,
+    dim_customers: DataFrame,
+    dim_products: DataFrame,
+    dim_sellers: DataFrame,
+    dim_geography: DataFrame,
+) -> dict[str, Callable[[], DataFrame]]:
+    """A function building each of the eight views over the given tables, by view name."""
+    return {
+        "v_monthly_revenue": lambda: monthly_revenue(fact_orders),
+        "v_revenue_by_state": lambda: revenue_by_state(fact_orders, dim_customers),
+        "v_top_categories": lambda: top_categories(order_items_detail, dim_products),
+        "v_seller_performance": lambda: seller_performance(order_items_detail, dim_sellers),
+        "v_delivery_performance": lambda: delivery_performance(fact_orders),
+        "v_payment_methods": lambda: payment_methods(fact_orders),
+        "v_order_funnel": lambda: order_funnel(fact_orders),
+        "v_customer_geo": lambda: customer_geo(fact_orders, dim_customers, dim_geography),
+    }
+
+
 def all_views(
     fact_orders: DataFrame,
     order_items_detail: DataFrame,
@@ -254,13 +277,5 @@ def all_views(
     dim_geography: DataFrame,
 ) -> dict[str, DataFrame]:
     """The eight views by name over the given tables."""
-    return {
-        "v_monthly_revenue": monthly_revenue(fact_orders),
-        "v_revenue_by_state": revenue_by_state(fact_orders, dim_customers),
-        "v_top_categories": top_categories(order_items_detail, dim_products),
-        "v_seller_performance": seller_performance(order_items_detail, dim_sellers),
-        "v_delivery_performance": delivery_performance(fact_orders),
-        "v_payment_methods": payment_methods(fact_orders),
-        "v_order_funnel": order_funnel(fact_orders),
-        "v_customer_geo": customer_geo(fact_orders, dim_customers, dim_geography),
-    }
+    builders = view_builders(fact_orders, order_items_detail, dim_customers, dim_products, dim_sellers, dim_geography)
+    return {name: build() for name, build in builders.items()}

@@ -10,11 +10,12 @@ rerun after a failure repairs a half-finished load.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.views import all_views
+from ordermart.operators.views import view_builders
 from ordermart.plans.warehouse import TABLE_COLUMNS, TABLE_NAMES, Warehouse
 from ordermart.sources.warehouse import Layout, load_warehouse, register_views, stored_tables
 
@@ -49,12 +50,16 @@ def stored_warehouse(spark: SparkSession, database: str) -> Warehouse:
 
 
 def view_registration(spark: SparkSession, database: str) -> DataFrame:
-    """Create or replace the eight views over the stored tables; return their row counts."""
+    """Create or replace the eight views over the stored tables; return their row counts.
+
+    The eight plans are independent, so they are analysed concurrently.
+    """
     wh = stored_warehouse(spark, database)
-    views = all_views(
-        wh.fact_orders, wh.order_items_detail, wh.dim_customers, wh.dim_products, wh.dim_sellers, wh.dim_geography
-    )
-    return register_views(spark, views)
+    tables = (wh.fact_orders, wh.order_items_detail, wh.dim_customers, wh.dim_products, wh.dim_sellers, wh.dim_geography)
+    builders = view_builders(*tables)
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        built = dict(zip(builders, pool.map(lambda build: build(), builders.values())))
+    return register_views(spark, built)
 
 
 def etl_full_refresh(
