@@ -34,8 +34,18 @@ def test_views_over_stored_tables_match_views_over_plans(spark):
     jobs.warehouse_load(spark, raw, root, "views_test").collect()
     counts = {r.view_name: r.rows for r in jobs.view_registration(spark, "views_test").collect()}
     assert len(counts) == 8
+    built = Warehouse.from_raw(raw)
+    over_plans = views.all_views(
+        built.fact_orders,
+        built.order_items_detail,
+        built.dim_customers,
+        built.dim_products,
+        built.dim_sellers,
+        built.dim_geography,
+    )
     for name, n in counts.items():
         assert spark.sql(f"SELECT count(*) AS n FROM {name}").first().n == n
+        assert norm_rows(spark.table(name).collect()) == norm_rows(over_plans[name].collect())
 
 
 def test_partitioned_and_bucketed_layout_gives_same_views_with_fewer_shuffles(spark):
