@@ -2,13 +2,15 @@
 
     python -m ordermart refresh --source /data/exports [--database ordermart] [--root PATH] [--format csv]
     python -m ordermart query v_revenue_by_state --source /data/exports [--rows 50]
+    python -m ordermart view v_monthly_revenue --database ordermart [--states SP RJ] [--year 2020 --half 2]
     python -m ordermart list
 
 ``refresh`` reads the nine exports, builds and stores the six warehouse
 tables, registers the eight views and prints the stored row counts.
-``query`` prints the first rows of one named query.  The Spark session comes
-from ``spark-submit`` or, when run directly, a local session with the
-recommended settings.
+``query`` prints the first rows of one named query; ``view`` computes one of
+the eight views over the stored warehouse, optionally on a slice.  The Spark
+session comes from ``spark-submit`` or, when run directly, a local session
+with the recommended settings.
 """
 
 from __future__ import annotations
@@ -45,6 +47,13 @@ def main(argv: list[str] | None = None) -> int:
     query.add_argument("name")
     query.add_argument("--source", required=True)
     query.add_argument("--rows", type=int, default=20)
+    view = sub.add_parser("view", help="one view over the stored warehouse, optionally sliced")
+    view.add_argument("name")
+    view.add_argument("--database", default="ordermart")
+    view.add_argument("--states", nargs="*")
+    view.add_argument("--year", type=int)
+    view.add_argument("--half", type=int, choices=[1, 2])
+    view.add_argument("--rows", type=int, default=20)
     sub.add_parser("list", help="list the named queries")
     args = parser.parse_args(argv)
 
@@ -59,6 +68,10 @@ def main(argv: list[str] | None = None) -> int:
         layouts = jobs.LAYOUT_AT_SCALE if args.at_scale_layout else None
         jobs.etl_full_refresh(spark, raw, root, args.database, layouts).show(truncate=False)
         return 0
+    if args.command == "view":
+        df = jobs.stored_view(spark, args.database, args.name, args.states, args.year, args.half)
+        df.show(args.rows, truncate=False)
+        return 0
     fns = query_functions()
     if args.name not in fns:
         print(f"unknown query {args.name!r}; see `python -m ordermart list`", file=sys.stderr)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.views import view_builders
-from ordermart.plans.warehouse import TABLE_COLUMNS, TABLE_NAMES, Warehouse
+from ordermart.plans.warehouse import TABLE_COLUMNS, TABLE_NAMES, Warehouse, slice_by_half_year, slice_by_states
 from ordermart.sources.warehouse import Layout, load_warehouse, register_views, stored_tables
 
 # Storage layout for very large warehouses: the order fact and the customer
@@ -81,3 +81,30 @@ def etl_full_refresh(
         F.coalesce(F.col("table_name"), F.lit("total")).alias("table_name"), "rows"
     )
     return report.orderBy(F.col("table_name") == F.lit("total"), "table_name")
+
+
+def stored_view(
+    spark: SparkSession,
+    database: str,
+    name: str,
+    states: list[str] | None = None,
+    year: int | None = None,
+    half: int | None = None,
+) -> DataFrame:
+    """One of the eight views over the stored warehouse, optionally on a slice.
+
+    Reading stored tables lets a month-partitioned fact skip the folders
+    outside a half-year and a customer-bucketed fact join customers without
+    a shuffle, so dashboards recompute slices without rebuilding anything.
+    """
+    wh = stored_warehouse(spark, database)
+    if states:
+        wh = slice_by_states(wh, states)
+    if year is not None and half is not None:
+        wh = slice_by_half_year(wh, year, half)
+    builders = view_builders(
+        wh.fact_orders, wh.order_items_detail, wh.dim_customers, wh.dim_products, wh.dim_sellers, wh.dim_geography
+    )
+    if name not in builders:
+        raise ValueError(f"unknown view {name!r}; expected one of {', '.join(builders)}")
+    return builders[name]()

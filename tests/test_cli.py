@@ -19,3 +19,16 @@ def test_query_and_refresh_print_results(spark, capsys):
     assert main(["refresh", "--source", data_dir("sf0.001"), "--database", "cli_test"]) == 0
     out = capsys.readouterr().out
     assert "fact_orders" in out and "total" in out
+
+
+def test_view_over_stored_warehouse_matches_sliced_query(spark, capsys):
+    from ordermart.plans import jobs, queries
+    from tests.rows import norm_rows
+
+    source = data_dir("sf0.01")
+    assert main(["refresh", "--source", source, "--database", "cli_view"]) == 0
+    capsys.readouterr()
+    sliced = jobs.stored_view(spark, "cli_view", "v_monthly_revenue", ["SA"], 2020, 2)
+    assert norm_rows(sliced.collect()) == norm_rows(queries.sliced_monthly_revenue(spark, source).collect())
+    assert main(["view", "v_order_funnel", "--database", "cli_view"]) == 0
+    assert "delivered" in capsys.readouterr().out
