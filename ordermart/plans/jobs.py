@@ -1,6 +1,6 @@
 """Warehouse jobs: full refresh, table load and view registration.
 
-The full refresh is the pipeline end to end: read the nine raw exports, build
+The full refresh is the whole job end to end: read the nine raw exports, build
 the six star-schema tables (each straight from raw exports), store them,
 register the eight views over the stored copies and report the row counts
 read back from storage.  Every run rebuilds every table from raw input, so a
