@@ -35,6 +35,7 @@ def query_functions() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse ``argv`` (default: the process arguments), run the command, return its exit code."""
     parser = argparse.ArgumentParser(prog="python -m ordermart", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
     refresh = sub.add_parser("refresh", help="full refresh of the warehouse")

@@ -21,6 +21,7 @@ PRELUDE = "star_schema"
 
 
 def has_reference_sql(name: str) -> bool:
+    """Whether query ``name`` has a reference SQL file."""
     return name != PRELUDE and (SQL_DIR / f"{name}.sql").is_file()
 
 

@@ -84,6 +84,7 @@ class Warehouse:
         return cls({name: (lambda df=df: df) for name, df in frames.items()})
 
     def table(self, name: str) -> DataFrame:
+        """The table ``name``, built on first access and reused afterwards."""
         if name not in self._built:
             if name not in self._builders:
                 raise KeyError(f"warehouse has no table {name!r}")
@@ -100,30 +101,37 @@ class Warehouse:
         return out
 
     def tables(self) -> dict[str, DataFrame]:
+        """All six tables by name (building any not built yet)."""
         return {name: self.table(name) for name in TABLE_NAMES}
 
     @property
     def dim_products(self) -> DataFrame:
+        """Products with their readable category."""
         return self.table("dim_products")
 
     @property
     def dim_customers(self) -> DataFrame:
+        """Customers with title-cased cities."""
         return self.table("dim_customers")
 
     @property
     def dim_sellers(self) -> DataFrame:
+        """Sellers with title-cased cities."""
         return self.table("dim_sellers")
 
     @property
     def dim_geography(self) -> DataFrame:
+        """One row per zip prefix with median coordinates."""
         return self.table("dim_geography")
 
     @property
     def fact_orders(self) -> DataFrame:
+        """Every order with rollups, delivery and calendar measures."""
         return self.table("fact_orders")
 
     @property
     def order_items_detail(self) -> DataFrame:
+        """Every order line with its order's columns."""
         return self.table("order_items_detail")
 
 
