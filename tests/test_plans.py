@@ -41,3 +41,14 @@ def test_state_filter_reaches_customer_scan_and_columns_are_pruned(spark):
     scans = [line for line in plan.splitlines() if "raw_customers.parquet" in line or "ReadSchema" in line]
     assert scans
     assert "customer_unique_id" not in plan
+
+
+def test_order_fact_shuffles_children_once_at_scale(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(queries.fact_orders(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning(order_id") == 2
+    assert plan.count("SortMergeJoin") == 1
