@@ -2,15 +2,68 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordermart.llm import bpe, quality, toxicity
+from ordermart.llm.decontaminate import find_passages
+from ordermart.llm.embedding_dedup import link_vectors
 from ordermart.llm.jaccard_join import jaccard_components
+from ordermart.llm.labelled import is_fold, labelled_sample
+
+#: Labelled rows a classifier is fitted on at most.
+FIT_ROWS = 24_000
+#: From this score on a text counts as toxic, or as of good quality.
+CUT = 0.3
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def tokenizer_text(spark: SparkSession, name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
+    """Content of a tokenizer file in ``folder`` (default: the environment's TOKENIZER_DIR)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def _classified(spark: SparkSession, source_dir: str, operator, label: str, folds: int, fold: int) -> DataFrame:
+    docs, held = table(spark, source_dir, "documents"), is_fold("doc_id", folds, fold)
+    model = operator.train(labelled_sample(docs, table(spark, source_dir, "labels"), label, ~held, FIT_ROWS))
+    scored = operator.score(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= CUT).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labels is held out to measure it."""
+    return _classified(spark, source_dir, toxicity, "toxic", 4, 2)
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of every document; a fifth of the labels is held out to measure it."""
+    return _classified(spark, source_dir, quality, "quality", 5, 0)
+
+
+def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document encoded to tokens and decoded again, as counts and digests."""
+    tokenizer = tokenizer_text(spark)
+    coded = bpe.encode(table(spark, source_dir, "documents").select("doc_id", "text"), tokenizer)
+    coded = coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"), "token_ids")
+    return bpe.decode(coded, tokenizer).select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold a passage like a benchmark item."""
+    return find_passages(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.93; the first of each is kept."""
+    return link_vectors(table(spark, source_dir, "embeddings"))
+
+
 def shingle_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents grouped by five-word shingle sets that are at least 75 % alike."""
     return jaccard_components(table(spark, source_dir, "documents"))

@@ -35,6 +35,10 @@ BYTE_VALUES = _byte_values()
 WORD_BYTES = np.ones(256, dtype=bool)
 WORD_BYTES[[0x20, *range(0x09, 0x0E)]] = False
 
+#: Letters, digits and all bytes of non-ASCII characters: words without punctuation.
+LETTER_BYTES = np.zeros(256, dtype=bool)
+LETTER_BYTES[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
+
 
 @lru_cache(maxsize=2)
 def _powers_up_to(size: int) -> tuple[np.ndarray, np.ndarray]:
