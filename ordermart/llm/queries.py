@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import bpe, quality, secrets, toxicity, warc
+from ordermart.llm import bpe, maxent_lm, quality, secrets, toxicity, warc
 from ordermart.llm.decontaminate import find_passages
 from ordermart.llm.embedding_dedup import link_vectors
 from ordermart.llm.html_text import extract_text
@@ -71,7 +71,7 @@ def shingle_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return jaccard_components(table(spark, source_dir, "documents"))
 
 
-def _secret_ratios(docs: DataFrame, id_col: str = "doc_id") -> list[float]:
+def secret_ratios(docs: DataFrame, id_col: str = "doc_id") -> list[float]:
     """Character models trained on about ``secrets.FIT_ROWS`` documents, chosen by the hash of their id."""
     share = -(-docs.count() // secrets.FIT_ROWS) or 1
     return secrets.train(secrets.labelled_strings(docs.where(F.pmod(F.xxhash64(id_col), F.lit(share)) == 0)))
@@ -80,7 +80,7 @@ def _secret_ratios(docs: DataFrame, id_col: str = "doc_id") -> list[float]:
 def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where every document holds secrets: counts per kind and all spans."""
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
-    found = secrets.find_secrets(docs, _secret_ratios(docs)).select("doc_id", "secrets")
+    found = secrets.find_secrets(docs, secret_ratios(docs)).select("doc_id", "secrets")
     base = F.filter("secrets", lambda s: s["rank"] < 3)
     counts = [F.size(F.filter("secrets", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(secrets.KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(secrets.span_text(base).cast("binary"), 256).alias("base_sha256"), secrets.span_text(F.col("secrets")).alias("spans"))
@@ -98,3 +98,9 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     warc.write_archives(table(spark, source_dir, "pages"), folder, "2024-01-01T00:00:00Z")
     found = warc.read_archives(spark, folder, payloads=False)
     return found.select(warc.page_number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", warc.page_number("refers_to").alias("refers_to"), "valid")
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document is to a language model; a seventh of them is held out to measure it."""
+    held = is_fold("doc_id", 7, 2)
+    return maxent_lm.score_texts(table(spark, source_dir, "documents"), ~held).withColumn("held_out", held)

@@ -105,3 +105,16 @@ def span_text(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     kinds = F.array(*map(F.lit, KINDS))
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["rank"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def redact(docs: DataFrame, ratios: list[float], text_col: str = "text", mark: str = "[secret]") -> DataFrame:
+    """Put ``mark`` in place of every secret in ``text_col``; spans that overlap get one mark.  A NULL text stays NULL."""
+    text = F.col(f"`{text_col}`").cast("string")
+
+    def step(a: Column, s: Column) -> Column:
+        between = F.concat(a["out"], text.substr(a["at"] + 1, s["start"] - a["at"]), F.lit(mark))
+        return F.struct(F.greatest(a["at"], s["end"]).alias("at"), F.when(s["start"] < a["at"], a["out"]).otherwise(between).alias("out"))
+
+    rest = lambda a: F.concat(a["out"], text.substr(a["at"] + 1, F.length(text)))
+    clean = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, rest)
+    return find_secrets(docs, ratios, text_col).withColumn(text_col, F.when(F.size("secrets") > 0, clean).otherwise(text)).drop("secrets")
