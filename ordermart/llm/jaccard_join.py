@@ -137,22 +137,25 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     marked = likely.select("id", *marks)
     heads = marked.groupBy("m1", "m2", "size").agg(F.min("id").alias("head"), F.count("*").alias("copies"))
     copies = marked.join(heads.where("copies > 1"), ["m1", "m2", "size"]).where("id != head").select("id", "head")
-    sets = stored(likely.join(heads.select(F.col("head").alias("id")), "id", "left_semi"), "sets")
+    common = F.aggregate("keys", F.lit(0).cast("long"), lambda a, k: a + F.shiftright(k, 48)) / F.col("size")
+    sets = stored(likely.join(heads.select(F.col("head").alias("id")), "id", "left_semi").withColumn("common", common), "sets")
 
     # Of n shingles in the order of keys, a partner meets one of the first n - least + 1.
+    # "place" counts from the end: a first common key leaves no more than that to share.
     prefix = F.slice("keys", 1, (F.size("keys") - least + 1).cast("int"))
-    postings = sets.select("id", "size", F.explode(prefix).alias("key"))
-    first = postings.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
-    pairs = postings.join(first, "key").where("id > a").select("a", F.col("id").alias("b")).distinct()
+    postings = sets.select("id", "size", "common", F.size("keys").alias("shared"), F.posexplode(prefix).alias("at", "key")).withColumn("place", F.col("shared") - F.col("at")).drop("at", "shared")
+    # Each document first meets the one that has most in common with the others: near copies of a text join around it.
+    first = postings.groupBy("key").agg(F.max_by("id", F.struct("common", "id")).alias("head"), F.count("*").alias("n")).where("n > 1")
+    pairs = postings.join(first, "key").where("id != head").select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct()
     links = stored(_overlapping(pairs, sets, percent), "alike")
     roots = connected_components(links)
 
-    # What the first document of a shingle does not join may still join another one.
+    # What does not join there may still join another one.
     placed = postings.join(first.select("key"), "key", "left_semi").join(roots.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
     open_ = stored(placed.join(mixed, "key", "left_semi"), "open")
-    x, y = (open_.select("key", F.col("id").alias(i), F.col("size").alias(f"size_{i}"), F.col("root").alias(f"root_{i}")) for i in "ab")
-    near = (F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-    more = _overlapping(x.join(y, "key").where(near).select("a", "b").distinct(), sets, percent)
+    x, y = (open_.select("key", *(F.col(c).alias(f"{c}_{i}") for c in ("size", "root", "place")), F.col("id").alias(i)) for i in "ab")
+    fits = (100 + percent) * F.least("place_a", "place_b") >= percent * (F.col("size_a") + F.col("size_b"))
+    more = _overlapping(x.join(y, "key").where((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & fits).select("a", "b").distinct(), sets, percent)
     groups = connected_components(copies.toDF("a", "b").union(roots.toDF("a", "b")).union(more))
     return found.select("id", F.col("size").cast("long").alias("n_shingles")).join(groups.toDF("id", "root"), "id", "left").select(F.col("id").alias(id_col), "n_shingles", F.coalesce("root", "id").alias("component_id"))
