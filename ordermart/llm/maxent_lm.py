@@ -23,7 +23,7 @@ from ordermart.llm.tokens import Words, text_blocks
 
 CLASSES, PER_CLASS = 64, 64
 LISTED = (CLASSES - 1) * PER_CLASS
-ROW_BITS = 15
+ROW_BITS = 14
 #: Words whose counts every task holds (12 bytes each); the others are joined.
 HEAD_WORDS = 1 << 19
 #: Texts the weights are fitted on (about), parallel shards and rounds of averaging.
@@ -206,8 +206,9 @@ def _fit_weights(texts: DataFrame, head: np.ndarray, model: MaxEnt) -> None:
         if not len(parts):
             return
         both = np.zeros((2 << ROW_BITS, PER_CLASS), np.float32)
-        values = np.frombuffer(b"".join(parts.column("weights").to_pylist()), np.float32).reshape(-1, PER_CLASS)
-        np.add.at(both, parts.column("row").to_numpy(), values / SHARDS)
+        for part in parts.to_batches(max_chunksize=4096):
+            values = np.frombuffer(b"".join(part.column("weights").to_pylist()), np.float32).reshape(-1, PER_CLASS)
+            np.add.at(both, part.column("row").to_numpy(), values / SHARDS)
         model.classes, model.words = both[: 1 << ROW_BITS], both[1 << ROW_BITS :]
 
 
