@@ -12,12 +12,10 @@ asks for it, so a query that needs two exports never lists the other seven.
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 # Declared columns and Spark types of every raw export, in export order.
 RAW_SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
@@ -107,7 +105,7 @@ TIME_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 # Text that a CSV export writes for a missing value.
-CSV_MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None", "<NA>", "#N/A")
+CSV_MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None", "<NA>", "#N/A", "#N/A N/A", "#NA", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
 
 # Tables whose file order matters ("first" values); CSV exports without a
 # src_line column get one from the position of the record in its file.
@@ -118,32 +116,6 @@ class RawTableError(ValueError):
     """An unknown raw table name or an export missing a declared column."""
 
 
-# File schemas of Parquet exports already opened, per session and path.
-# Inferring a Parquet schema reads a file footer in a small Spark job; an
-# export opened again in the same session is read with the schema found the
-# first time.
-_SCHEMAS: dict[tuple[str, str], StructType] = {}
-_SCHEMAS_LOCK = threading.Lock()
-
-
-def forget_schemas() -> None:
-    """Drop remembered export schemas (after replacing exports with a new layout)."""
-    with _SCHEMAS_LOCK:
-        _SCHEMAS.clear()
-
-
-def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    key = (spark.sparkContext.applicationId, path)
-    with _SCHEMAS_LOCK:
-        schema = _SCHEMAS.get(key)
-    if schema is not None:
-        return spark.read.schema(schema).parquet(path)
-    df = spark.read.parquet(path)
-    with _SCHEMAS_LOCK:
-        _SCHEMAS[key] = df.schema
-    return df
-
-
 def _bind(df: DataFrame, name: str) -> DataFrame:
     """Select the declared columns by name, cast to the declared types where they differ."""
     declared = RAW_SCHEMAS[name]
@@ -186,7 +158,7 @@ def read_raw_table(
         raise RawTableError(f"unknown raw table {name!r}; expected one of {', '.join(RAW_TABLES)}")
     base = source_dir.rstrip("/")
     if fmt == "parquet":
-        return _bind(_read_parquet(spark, f"{base}/{name}.parquet"), name)
+        return _bind(spark.read.parquet(f"{base}/{name}.parquet"), name)
     if fmt == "csv":
         reader = spark.read.options(
             header=True, multiLine=multi_line, escape='"', inferSchema=False, encoding="UTF-8"

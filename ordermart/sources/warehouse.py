@@ -2,9 +2,10 @@
 
 Each load writes every table as Parquet into a new folder
 ``<root>/<table>/load-<id>`` and then points the catalog table
-``<database>.<table>`` at it.  Readers therefore see either the previous or
-the new version of a table, never a half-written one, and nothing from an
-earlier load survives in a replaced table.  Earlier load folders are left on
+``<database>.<table>`` at it.  Readers therefore never see a half-written
+table, and nothing from an earlier load survives in a replaced one.  The
+entry is missing for a moment while it is replaced (for a bucketed table, while
+it is written), and the tables of a load are replaced one by one.  Earlier load folders are left on
 storage (this module never deletes a path); retention is the operator's
 choice.
 
@@ -74,15 +75,22 @@ def replace_table(
     layout = layout or Layout()
     path = f"{root.rstrip('/')}/{name}/load-{load_id}"
     qualified = f"`{database}`.`{name}`"
+    bucketed = bool(layout.buckets and layout.bucket_by)
+    if bucketed:
+        # One task per bucket, so a partition gets one file per bucket and not one per task.
+        df = df.repartition(layout.buckets, *layout.bucket_by)
     writer = df.write.format("parquet").option("path", path)
     if layout.partition_by:
         writer = writer.partitionBy(*layout.partition_by)
-    if layout.buckets and layout.bucket_by:
+    if bucketed:
         writer = writer.bucketBy(layout.buckets, *layout.bucket_by).sortBy(*layout.bucket_by)
         writer.mode("overwrite").saveAsTable(f"{database}.{name}")
     else:
         writer.mode("errorifexists").save()
         _point_table_at(spark, database, name, path)
+        if layout.partition_by:
+            # A new catalog entry knows none of its partitions yet.
+            spark.catalog.recoverPartitions(f"{database}.{name}")
     return spark.table(qualified).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(name).alias("table_name"), "rows"
     )

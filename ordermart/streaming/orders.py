@@ -43,13 +43,14 @@ def read_order_stream(
 ) -> DataFrame:
     """Order export files in ``folder`` whose names match ``files``, as an unbounded stream.
 
-    Every matching Parquet file (or folder of part files) that appears in
-    ``folder`` is read once, in the order the files arrive.
+    Every matching Parquet file, and every part file in a matching folder, is
+    read once, in the order the files arrive.  Exports are added, never
+    replaced: new content under a name already read is not noticed.
     """
-    reader = spark.readStream.schema(raw_orders_schema()).option("pathGlobFilter", files)
+    reader = spark.readStream.schema(raw_orders_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{files}")
 
 
 def status_counts(orders: DataFrame) -> DataFrame:

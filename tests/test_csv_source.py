@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from ordermart.sources.raw import RAW_TABLES, RawTableError, forget_schemas, read_raw_table, read_raw_tables
+from ordermart.sources.raw import RAW_TABLES, RawTableError, read_raw_table, read_raw_tables
 from tests.conftest import data_dir
 
 
@@ -84,7 +84,7 @@ def test_parquet_exports_bind_declared_types(spark):
     assert dict(raw["raw_order_items"].dtypes)["order_item_id"] == "int"
 
 
-def test_remembered_schema_is_refreshed_by_forget_schemas(spark, scratch_dir):
+def test_a_column_that_goes_missing_is_an_error(spark, scratch_dir):
     path = os.path.join(scratch_dir, "raw_sellers.parquet")
     full = spark.createDataFrame(
         [("s1", 1000, "x", "SP")],
@@ -93,7 +93,6 @@ def test_remembered_schema_is_refreshed_by_forget_schemas(spark, scratch_dir):
     full.write.parquet(path)
     assert read_raw_table(spark, scratch_dir, "raw_sellers").count() == 1
     full.drop("seller_city").write.mode("overwrite").parquet(path)
-    forget_schemas()
     with pytest.raises(RawTableError, match="seller_city"):
         read_raw_table(spark, scratch_dir, "raw_sellers")
 

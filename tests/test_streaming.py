@@ -74,6 +74,17 @@ def test_daily_stream_counts_late_rows(spark, scratch_dir):
     assert norm_rows(got.collect()) == norm_rows(expected.collect())
 
 
+def test_stream_reads_exports_made_of_part_files(spark, scratch_dir):
+    exports = os.path.join(scratch_dir, "exports")
+    orders = read_raw_tables(spark, data_dir("sf0.001"))["raw_orders"]
+    old, new = (orders.where(F.abs(F.hash("order_id")) % 3 != 0), orders.where(F.abs(F.hash("order_id")) % 3 == 0))
+    ckpt, sink = os.path.join(scratch_dir, "ckpt"), os.path.join(scratch_dir, "sink")
+    old.repartition(3).write.parquet(os.path.join(exports, "raw_orders.parquet"))
+    assert sum(r.orders for r in run_order_funnel(spark, exports, ckpt, sink).collect()) == old.count()
+    new.repartition(2).write.parquet(os.path.join(exports, "raw_orders-later.parquet"))
+    assert sum(r.orders for r in run_order_funnel(spark, exports, ckpt, sink).collect()) == orders.count()
+
+
 def test_stream_over_empty_folder_is_empty(spark, scratch_dir):
     exports = os.path.join(scratch_dir, "exports")
     os.makedirs(exports)

@@ -61,6 +61,10 @@ def test_partitioned_and_bucketed_layout_gives_same_views_with_fewer_shuffles(sp
     flat = jobs.stored_warehouse(spark, "flat_test")
     assert laid_out.fact_orders.columns == flat.fact_orders.columns
     built = Warehouse.from_raw(raw)
+    for name in TABLE_NAMES:
+        assert norm_rows(laid_out.table(name).collect()) == norm_rows(built.table(name).collect()), name
+    months = laid_out.fact_orders.select("order_month").distinct().count()
+    assert len(spark.table("layout_test.fact_orders").inputFiles()) <= 4 * months
     for view in (views.revenue_by_state, views.monthly_revenue):
         args = ("fact_orders", "dim_customers") if view is views.revenue_by_state else ("fact_orders",)
         expected = norm_rows(view(*[built.table(a) for a in args]).collect())
