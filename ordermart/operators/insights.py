@@ -156,9 +156,9 @@ def review_delivery_correlation(fact_orders: DataFrame, dim_customers: DataFrame
     )
 
 
-def review_vs_delivery(revenue_by_state: DataFrame, fast_days: float = 10) -> DataFrame:
+def review_vs_delivery(state_totals: DataFrame, fast_days: float = 10) -> DataFrame:
     """Fast vs slow delivery bands of states and the review scores of each band."""
-    banded = revenue_by_state.where(F.col("avg_delivery_days").isNotNull()).withColumn(
+    banded = state_totals.where(F.col("avg_delivery_days").isNotNull()).withColumn(
         "band", F.when(F.col("avg_delivery_days") < F.lit(fast_days), F.lit("fast")).otherwise(F.lit("slow"))
     )
     return (

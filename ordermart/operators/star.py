@@ -9,10 +9,10 @@ Scale notes:
 * The child exports (lines, payments, reviews) are aggregated to one row per
   order *before* they are attached to the orders, which is required for
   correctness (joining first would multiply lines by payments by reviews) and
-  makes the join one-to-one.  All three are stacked and grouped in a single
-  aggregation, so the order fact costs two shuffles (children, orders) and
-  one join; every aggregate (sum, max, count, ``min_by``) combines map-side,
-  so a hot order id never reaches one task whole.
+  makes the joins one-to-one.  Each export is shuffled once, and every
+  aggregate (sum, max, ``min_by``) combines map-side, so a hot order id never
+  reaches one task whole.  A query that uses no column of a rollup drops its
+  join and its scan.
 * The geography dimension uses :func:`ordermart.operators.median.exact_median`,
   which never gathers a whole zip prefix on one task.
 """
@@ -283,76 +283,18 @@ FACT_ORDER_COLUMNS = (
 )
 
 
-def order_child_rollup(
-    items: DataFrame, payments: DataFrame, reviews: DataFrame, order_col: str = "src_line"
-) -> DataFrame:
-    """The three per-order rollups in one aggregation over all child rows.
-
-    Lines, payments and reviews are stacked into one table tagged by source
-    and grouped once by ``order_id``: one shuffle instead of three, and one
-    join to the orders instead of three.  Each source's columns are as in
-    :func:`order_item_rollup`, :func:`order_payment_rollup` and
-    :func:`order_review_rollup`; an order without rows of a source gets NULL
-    for that source's columns, while a source's rows whose values are all
-    NULL sum to 0.
-    """
-    src = "_src"
-    lines = items.select(
-        "order_id",
-        F.lit("line").alias(src),
-        "order_item_id",
-        money("price").alias("_price"),
-        money("freight_value").alias("_freight"),
-    )
-    paid = payments.select(
-        "order_id",
-        F.lit("payment").alias(src),
-        money("payment_value").alias("_paid"),
-        "payment_installments",
-        "payment_type",
-        F.col(order_col).alias("_order"),
-    )
-    scored = reviews.select("order_id", F.lit("review").alias(src), "review_score")
-    children = lines.unionByName(paid, allowMissingColumns=True).unionByName(scored, allowMissingColumns=True)
-    has_lines = F.count_if(F.col(src) == "line") > 0
-    has_payments = F.count_if(F.col(src) == "payment") > 0
-    zero = F.lit(0).cast("decimal(28,2)")
-    agg = (
-        children.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(
-            F.max("order_item_id").cast("int").alias("total_items"),
-            F.when(has_lines, F.coalesce(F.sum("_price"), zero)).alias("_revenue"),
-            F.when(has_lines, F.coalesce(F.sum("_freight"), zero)).alias("_freight"),
-            F.when(has_payments, F.coalesce(F.sum("_paid"), zero)).alias("_paid"),
-            F.max("payment_installments").cast("int").alias("payment_installments"),
-            first_by("payment_type", "_order").alias("payment_type"),
-            F.avg("review_score").alias("review_score"),
-        )
-    )
-    return agg.select(
-        "order_id",
-        "total_items",
-        F.col("_revenue").cast("double").alias("revenue"),
-        F.col("_freight").cast("double").alias("freight"),
-        (F.col("_revenue") + F.col("_freight")).cast("double").alias("total_value"),
-        F.col("_paid").cast("double").alias("payment_value"),
-        "payment_installments",
-        "payment_type",
-        "review_score",
-    )
-
-
 def fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every order, of any status, with its three rollups and derived measures.
 
     Rollups cover every child row, including rows whose order does not exist;
     an order without lines, payments or reviews gets NULL for those columns
-    (a rollup's own zero is kept distinct from "no child rows").  All child
-    rows are aggregated per order in one pass before the single join.
+    (a rollup's own zero is kept distinct from "no child rows").  Each export
+    is aggregated and joined on its own, so a query that uses no column of an
+    export does not read it.
     """
-    o = typed_orders(orders)
-    f = o.join(order_child_rollup(items, payments, reviews), "order_id", "left")
+    f = typed_orders(orders)
+    for rollup in (order_item_rollup(items), order_payment_rollup(payments), order_review_rollup(reviews)):
+        f = f.join(rollup, "order_id", "left")
     purchase = F.col("order_purchase_timestamp")
     derived = {
         **delivery_columns(purchase, F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")),

@@ -76,18 +76,21 @@ def monthly_revenue(fact_orders: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_state(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Delivered orders per customer state: count, total value, mean review and delivery."""
+def state_totals(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Delivered orders per customer state: count, total value, mean review and delivery, in no order."""
     pairs = with_customer_state(customer_order_stats(fact_orders), dim_customers)
-    return (
-        pairs.groupBy(F.col("customer_state").alias("state"))
-        .agg(
-            F.sum("_orders").alias("orders"),
-            F.sum("_value").cast("double").alias("total_value"),
-            ratio(F.sum("_review_sum"), F.sum("_review_n")).alias("avg_review_score"),
-            ratio(F.sum("_days_sum"), F.sum("_days_n")).alias("avg_delivery_days"),
-        )
-        .orderBy(F.col("total_value").desc_nulls_last(), F.col("state").asc_nulls_last())
+    return pairs.groupBy(F.col("customer_state").alias("state")).agg(
+        F.sum("_orders").alias("orders"),
+        F.sum("_value").cast("double").alias("total_value"),
+        ratio(F.sum("_review_sum"), F.sum("_review_n")).alias("avg_review_score"),
+        ratio(F.sum("_days_sum"), F.sum("_days_n")).alias("avg_delivery_days"),
+    )
+
+
+def revenue_by_state(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """The totals of every customer state, highest value first."""
+    return state_totals(fact_orders, dim_customers).orderBy(
+        F.col("total_value").desc_nulls_last(), F.col("state").asc_nulls_last()
     )
 
 

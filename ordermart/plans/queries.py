@@ -375,7 +375,7 @@ def estimate_buffer(spark: SparkSession, source_dir: str) -> DataFrame:
 def review_vs_delivery(spark: SparkSession, source_dir: str, fast_days: float = 10) -> DataFrame:
     """Review scores of fast- and slow-delivery states."""
     wh = _wh(spark, source_dir)
-    return insights.review_vs_delivery(views.revenue_by_state(wh.fact_orders, wh.dim_customers), fast_days)
+    return insights.review_vs_delivery(views.state_totals(wh.fact_orders, wh.dim_customers), fast_days)
 
 
 def monthly_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:

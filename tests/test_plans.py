@@ -43,12 +43,25 @@ def test_state_filter_reaches_customer_scan_and_columns_are_pruned(spark):
     assert "customer_unique_id" not in plan
 
 
-def test_order_fact_shuffles_children_once_at_scale(spark):
+def test_order_fact_shuffles_every_export_once_at_scale(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = plan_text(queries.fact_orders(spark, data_dir("sf0.001")))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert plan.count("Exchange hashpartitioning(order_id") == 2
-    assert plan.count("SortMergeJoin") == 1
+    assert plan.count("Exchange hashpartitioning(order_id") == 4
+
+
+@pytest.mark.parametrize(
+    ("name", "exports"),
+    [
+        ("v_payment_methods", {"orders", "order_payments"}),
+        ("state_revenue_share", {"orders", "order_items", "customers"}),
+        ("review_vs_delivery", {"orders", "order_reviews", "customers"}),
+        ("v_monthly_revenue", {"orders", "order_items", "order_reviews"}),
+    ],
+)
+def test_unused_exports_are_not_read(spark, name, exports):
+    files = getattr(queries, name)(spark, data_dir("sf0.001")).inputFiles()
+    assert {f.rpartition("/")[2] for f in files} == {f"raw_{e}.parquet" for e in exports}
