@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.store import stored
+
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""", re.S)
 _CLASSES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
@@ -168,7 +170,8 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
 
     votes = pages.select(host.alias("host"), source.alias("html")).where("html is not null").mapInArrow(vote, "host string, path string, score double")
     counted = votes.where("score > 0").groupBy("host", "path").agg(F.count("*").alias("pages"), F.sum("score").alias("score"))
-    winners = counted.groupBy("host").agg(F.max_by("path", F.struct("pages", "score", "path")).alias("path"))
+    # Written, so that Spark knows their size: few hosts are broadcast and the pages stay where they are.
+    winners = stored(counted.groupBy("host").agg(F.max_by("path", F.struct("pages", "score", "path")).alias("path")), "host-paths")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
