@@ -1,11 +1,15 @@
 """Language-model scores of texts from a hashed maximum-entropy model.
 
-The chance of a word is that of its class times that of the word within its
-class, each a softmax over hashed features: the word before, the two before,
-and two skip features.  The frequent words are listed in classes; all others
-share one class, within which a word's chance follows its corpus count.  Every
-training text is counted.  Counts of the most frequent words are broadcast,
-those of the rest are joined, so the vocabulary may grow without bound.
+Words are the leaves of a binary tree, frequent ones near its root.  The chance
+of a word is that of the turns on the way to it, each a logistic model over
+hashed features of the true words around: the word before, the two before, and
+two skip features.  The most frequent words have a Huffman tree, which starts
+as their counts.  All others share one of its leaves, under which the bits of a
+word's hash are the turns; few words share a way, and within it a word's chance
+follows its count.  Every training text is counted and fitted.
+
+Counts of the most frequent words are broadcast, those of the
+rest are joined, so the vocabulary may grow without bound.
 """
 
 from __future__ import annotations
@@ -15,19 +19,20 @@ from copy import copy
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.store import stored
-from ordermart.llm.tokens import Words, text_blocks
+from ordermart.llm.tokens import Words, mix, text_blocks
 
-CLASSES, PER_CLASS = 64, 64
-LISTED = (CLASSES - 1) * PER_CLASS
-ROW_BITS = 14
 #: Words whose counts every task holds (12 bytes each); the others are joined.
 HEAD_WORDS = 1 << 19
-#: Texts the weights are fitted on (about), parallel shards and rounds of averaging.
-FIT_ROWS, SHARDS, ROUNDS = 3_000, 4, 3
+#: Logarithm of the number of weights.
+LEAST_BITS = 22
+#: Training tokens that one task fits (about), and tasks at least.
+SHARD_TOKENS, LEAST_SHARDS = 10_000_000, 4
+#: Weights that travel as one row.
+CHUNK = 1 << 14
 END = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,97 +74,138 @@ class HeadWords:
         return out
 
 
-def _rows(*parts: np.ndarray, kind: int) -> np.ndarray:
-    h = np.full(len(parts[0]), kind * 0x632BE5AB + 1, np.uint64)
-    for p in parts:
-        h = (h ^ p.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-        h ^= h >> np.uint64(29)
-    return (h * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - ROW_BITS)).astype(np.int32)
-
-
-def context_rows(places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Weight rows of each token's features (tokens x 4)."""
-    ids = np.where((places < 0) | (places >= LISTED), LISTED, places)
-    since = np.arange(len(ids)) - np.repeat(bounds[:-1], np.diff(bounds))
+def context_keys(stream: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """32-bit hashes of each token's features (4 x tokens), made of the words themselves."""
+    since = np.arange(len(stream)) - np.repeat(bounds[:-1], np.diff(bounds))
     before = []
     for gap in (1, 2, 3):
-        p = np.full(len(ids), LISTED + 1, np.int64)
-        p[gap:] = np.where(since[gap:] >= gap, ids[:-gap], LISTED + 1)
+        p = np.zeros(len(stream), np.uint64)
+        p[gap:] = np.where(since[gap:] >= gap, stream[:-gap], np.uint64(0))
         before.append(p)
     one, two, three = before
-    return np.stack([_rows(one, kind=1), _rows(one, two, kind=2), _rows(two, kind=3), _rows(three, kind=4)], 1)
-
+    keys = [one + np.uint64(1), mix(one + np.uint64(2)) + two, two + np.uint64(3), three + np.uint64(4)]
+    return np.stack([(mix(k) >> np.uint64(32)).astype(np.uint32) for k in keys])
 
-def _logits(table: np.ndarray, rows: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    out = table[rows[:, 0]]
-    for k in range(1, rows.shape[1]):
-        out += table[rows[:, k]]
-    out += bias
-    return out
 
+def huffman(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tree of leaves with these weights: twice the parent plus the side of every node, and the log-odds of side 1 of every inner node.
 
-def _inner_rows(rows: np.ndarray, group: np.ndarray) -> np.ndarray:
-    return (rows ^ (group[:, None] * 0x4F1B + 0x2A5)) & ((1 << ROW_BITS) - 1)
+    Leaves come first, the root is last and has -1.
+    """
+    n = len(weights)
+    order = np.argsort(weights, kind="stable")
+    leaves, names = [*weights[order].tolist(), float("inf"), float("inf")], order.tolist()
+    inner, up, odds = [], np.full(2 * n - 1, -1, np.int32), np.zeros(n - 1, np.float32)
+    i = j = 0
+    pairs = []
+    for _ in range(n - 1):
+        two = []
+        for _ in range(2):
+            if j >= len(inner) or leaves[i] <= inner[j]:
+                two.append((names[i], leaves[i]))
+                i += 1
+            else:
+                two.append((n + j, inner[j]))
+                j += 1
+        inner.append(two[0][1] + two[1][1])
+        pairs.append((two[0][0], two[1][0], two[0][1], two[1][1]))
+    if pairs:
+        left, right, lighter, heavier = map(np.array, zip(*pairs, strict=True))
+        parents = np.arange(n, 2 * n - 1)
+        up[left], up[right] = 2 * parents, 2 * parents + 1
+        odds = np.log(heavier / lighter).astype(np.float32)
+    return up, odds
 
 
 class MaxEnt:
-    """Weights of the two softmaxes; starts as the unigram distribution of ``counts`` (most frequent first)."""
-
-    def __init__(self, counts: np.ndarray, rest: float):
-        listed = np.full(LISTED, 1e-9)
-        listed[: min(LISTED, len(counts))] = counts[:LISTED]
-        by_class = np.append(listed.reshape(CLASSES - 1, PER_CLASS).sum(1), rest)
-        self.class_bias = np.log(by_class / by_class.sum()).astype(np.float32)
-        inner = listed.reshape(CLASSES - 1, PER_CLASS)
-        self.word_bias = np.log(inner / inner.sum(1, keepdims=True)).astype(np.float32)
-        self.classes, self.words = (np.zeros((1 << ROW_BITS, n), np.float32) for n in (CLASSES, PER_CLASS))
-
-    def log_chances(self, places: np.ndarray, bounds: np.ndarray, step: int = 8192) -> np.ndarray:
-        """Natural log-probability of every token, for unlisted ones that of their class."""
-        rows, out = context_rows(places, bounds), np.empty(len(places))
-        group = np.where((places < 0) | (places >= LISTED), CLASSES - 1, places // PER_CLASS)
+    """The turns of one part; starts as the distribution of ``counts`` (most frequent first) and ``rest``.
+
+    ``depth`` is the number of hash bits that lead to a word outside ``counts``,
+    ``bits`` the logarithm of the number of ``weights``.
+    """
+
+    def __init__(self, counts: np.ndarray, rest: float, depth: int, bits: int, parts: int = 1):
+        self.up, self.odds = huffman(np.append(counts, rest).astype(float))
+        self.others, self.depth, self.part, self.parts = len(counts), depth, 0, parts
+        self.size, self.shift, self.weights = 1 << bits, np.uint32(32 - bits), None
+
+    def with_part(self, part: int, weights: np.ndarray | None = None) -> MaxEnt:
+        other = copy(self)
+        other.part, other.weights = part, weights
+        return other
+
+    def _own(self, *turns: np.ndarray) -> tuple[np.ndarray, ...]:
+        if self.parts == 1:
+            return turns
+        own = (turns[1] ^ (turns[1] >> np.uint32(15))) % np.uint32(self.parts) == self.part
+        return tuple(x[own] for x in turns)
+
+    def _tree_turns(self, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Token, key, side and starting log-odds of all turns in the Huffman tree."""
+        at, up, found = np.arange(len(places)), self.up[np.where(places < 0, self.others, places)], []
+        while True:
+            inside = up >= 0
+            if not inside.all():
+                at, up = at[inside], up[inside]
+            if not len(at):
+                break
+            found.append((at, up))
+            up = self.up[up >> 1]
+        if not found:
+            return np.zeros(0, np.int64), np.zeros(0, np.uint32), np.zeros(0, bool), np.zeros(0, np.float32)
+        at, up = (np.concatenate(x) for x in zip(*found, strict=True))
+        inner = (up >> 1) - self.others - 1
+        return self._own(at, (inner.astype(np.uint32) + np.uint32(1)) * np.uint32(0x9E3779B1), (up & 1).astype(bool), self.odds.take(inner))
+
+    def _bit_turns(self, places: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The same of the turns by hash bits, which lead to words outside the tree."""
+        far = np.flatnonzero(places < 0)
+        level = np.arange(self.depth, dtype=np.uint64)[:, None]
+        way = words[far] >> (np.uint64(63) - level)
+        key = (mix((way >> np.uint64(1)) + ((level + np.uint64(1)) << np.uint64(56))) >> np.uint64(32)).astype(np.uint32)
+        return self._own(np.tile(far, self.depth), key.ravel(), (way & np.uint64(1)).astype(bool).ravel(), np.zeros(key.size, np.float32))
+
+    def log_chances(self, places: np.ndarray, stream: np.ndarray, bounds: np.ndarray, step: int = 4096) -> tuple[np.ndarray, np.ndarray]:
+        """Natural log-probability of every token's turns: those in the tree, and those by hash bits."""
+        keys, out = context_keys(stream, bounds), np.zeros((2, len(places)))
         for low in range(0, len(places), step):
             part = slice(low, low + step)
-            out[part] = _picked(_logits(self.classes, rows[part], self.class_bias), group[part])
-            inner = low + np.flatnonzero(group[part] < CLASSES - 1)
-            g = group[inner]
-            out[inner] += _picked(_logits(self.words, _inner_rows(rows[inner], g), self.word_bias[g]), places[inner] % PER_CLASS)
-        return out
-
-    def fit(self, places: np.ndarray, bounds: np.ndarray, rate: float = 0.15, step: int = 512) -> None:
-        """One pass of Adagrad over the tokens, in steps of random order."""
-        rows = context_rows(places, bounds)
-        group = np.where((places < 0) | (places >= LISTED), CLASSES - 1, places // PER_CLASS)
-        seen = [np.full(1 << ROW_BITS, 0.1, np.float32) for _ in range(2)]
+            for sums, (at, key, side, z) in zip(out, (self._tree_turns(places[part]), self._bit_turns(places[part], stream[part])), strict=True):
+                for k in keys:
+                    z += self.weights.take((k[part].take(at) ^ key) >> self.shift)
+                sums[part] = np.bincount(at, _log_chance(z, side), len(places[part]))
+        return out[0], out[1]
+
+    def fit(self, state: np.ndarray, places: np.ndarray, stream: np.ndarray, bounds: np.ndarray, rate: float = 0.15, step: int = 2048) -> None:
+        """One pass of Adagrad over the tokens, in steps of random order.
+
+        ``state`` has the weights as real and their sums of squares as imaginary parts, so each is found once.
+        """
+        keys = context_keys(stream, bounds)
         order = np.random.default_rng(3).permutation(len(places))
         for low in range(0, len(order), step):
-            at = order[low : low + step]
-            _step(self.classes, seen[0], rows[at], self.class_bias, group[at], rate)
-            at = at[group[at] < CLASSES - 1]
-            _step(self.words, seen[1], _inner_rows(rows[at], group[at]), self.word_bias[group[at]], places[at] % PER_CLASS, rate)
-
-
-def _picked(logits: np.ndarray, target: np.ndarray) -> np.ndarray:
-    top = logits.max(1, keepdims=True)
-    chosen = logits[np.arange(len(target)), target] - top[:, 0]
-    logits -= top
-    return chosen - np.log(np.exp(logits, out=logits).sum(1))
-
-
-def _step(table: np.ndarray, seen: np.ndarray, rows: np.ndarray, bias: np.ndarray, target: np.ndarray, rate: float) -> None:
-    if not len(rows):
-        return
-    g = _logits(table, rows, bias)
-    g = np.exp(g - g.max(1, keepdims=True))
-    g /= g.sum(1, keepdims=True)
-    g[np.arange(len(target)), target] -= 1
-    flat = rows.ravel()
-    order = np.argsort(flat, kind="stable")
-    first = np.flatnonzero(np.diff(flat[order], prepend=-1))
-    sums = np.add.reduceat(g[order // rows.shape[1]], first)
-    at = flat[order][first]
-    seen[at] += (sums * sums).mean(1) * 8
-    table[at] -= rate * sums / np.sqrt(seen[at])[:, None]
+            chosen = order[low : low + step]
+            turns = self._tree_turns(places[chosen]), self._bit_turns(places[chosen], stream[chosen])
+            at, key, side, z = (np.concatenate(x) for x in zip(*turns, strict=True))
+            rows = [((k[chosen].take(at) ^ key) >> self.shift).astype(np.int64) for k in keys]
+            before = [state.take(r) for r in rows]
+            for x in before:
+                z += x.real
+            g = 1 / (1 + np.exp(-z)) - side
+            change = np.empty(len(g), np.complex64)
+            change.imag = g * g
+            for k, r, x in zip(keys, rows, before, strict=True):
+                # Tokens of one step that share a feature move its weights together by ``rate`` at most.
+                slots = k[chosen] >> np.uint32(16)
+                alike = np.bincount(slots)[slots].astype(np.float32).take(at) * g
+                change.real = -rate * g / np.sqrt(x.imag + alike * alike)
+                np.add.at(state, r, change)
+
+
+def _log_chance(z: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """Logarithm of the logistic chance of ``side`` at log-odds ``z``."""
+    z = np.where(side, z, -z)
+    return np.minimum(z, 0) - np.log1p(np.exp(-np.abs(z)))
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
@@ -212,6 +258,43 @@ def _fit_weights(texts: DataFrame, head: np.ndarray, model: MaxEnt) -> None:
         model.classes, model.words = both[: 1 << ROW_BITS], both[1 << ROW_BITS :]
 
 
+def _combined(table: pa.Table) -> pa.Table:
+    """The shards' weights combined as normal distributions that share one prior.
+
+    What many shards know well is averaged; what each has seen a little of adds up.
+    """
+    weights, sure = (np.stack([np.frombuffer(x, np.float16) for x in table.column(c).to_pylist()]).astype(np.float32) for c in ("weights", "sure"))
+    sure *= sure
+    mean = (weights * (1 + sure)).sum(0) / (1 + sure.sum(0))
+    return pa.table({"row": table.column("row")[:1], "weights": pa.array([mean.astype(np.float16).tobytes()], pa.binary())})
+
+
+def _fit_weights(texts: DataFrame, head: np.ndarray, model: MaxEnt, tokens: int) -> np.ndarray:
+    """Weights of ``model`` after one pass over all ``texts``, in parallel shards whose weights are combined."""
+    shared = texts.sparkSession.sparkContext.broadcast((head, model))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, model = shared.value
+        words, state = HeadWords(hashes), np.full(model.size, 1j, np.complex64)
+        for batch in batches:
+            for _, _, data, offsets in text_blocks(batch.column(0)):
+                stream, bounds = token_stream(data, offsets)
+                model.fit(state, words.find(stream), stream, bounds)
+        for low in range(0, model.size, 64 * CHUNK):
+            part = state[low : low + 64 * CHUNK].reshape(-1, CHUNK)
+            used = np.flatnonzero((part.imag > 1).any(1))
+            both = [pa.array([x.tobytes() for x in values[used].astype(np.float16)], pa.binary()) for values in (part.real, np.sqrt(part.imag - 1))]
+            yield pa.RecordBatch.from_arrays([pa.array(used + low // CHUNK), *both], ["row", "weights", "sure"])
+
+    shards = texts.select("text").coalesce(max(LEAST_SHARDS, -(-tokens // SHARD_TOKENS))).mapInArrow(fit, "row long, weights binary, sure binary")
+    rows = shards.groupBy("row").applyInArrow(_combined, "row long, weights binary").toArrow()  # one part of the model
+    weights = np.zeros((model.size // CHUNK, CHUNK), np.float16)
+    for row, values in zip(rows.column("row").to_pylist(), rows.column("weights"), strict=True):
+        weights[row] = np.frombuffer(values.as_buffer(), np.float16)
+    shared.destroy()
+    return weights.ravel()
+
+
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10-probabilities of whole texts, learning from the rows where ``training`` holds.
 
@@ -229,35 +312,50 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     top = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()
     head, head_counts = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
-    unlisted = total.n - int(head_counts[:LISTED].sum())
-    model = MaxEnt(head_counts, unlisted + 1.0)
-    rows = docs.count()
-    _fit_weights(texts.where("teaches").where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(-(-rows // FIT_ROWS) or 1)) == 0), head, model)
-    shared = spark.sparkContext.broadcast((head, head_counts, model))
-    every = np.log10(total.n + total.v + 1)
-    rest = np.log10(unlisted + max(0, total.v - LISTED) + 1)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts, model = shared.value
-        words, logs = HeadWords(hashes), np.log10(np.append(counts, 0) + 1.0)  # place -1 is the last
-        for batch in batches:
-            for first, end, data, offsets in text_blocks(batch.column(1)):
-                stream, bounds = token_stream(data, offsets)
-                places = words.find(stream)
-                begins, sizes = bounds[:-1], np.diff(bounds)
-                log = logs[places]
-                unlisted = (places < 0) | (places >= LISTED)
-                chances = model.log_chances(places, bounds) / np.log(10) + np.where(unlisted, log - rest, 0)
-                far = places < 0
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.add.reduceat(far, begins, dtype=np.int64))]).astype(np.int32)), pa.array(stream[far].view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, end - first), pa.array(sizes), pa.array(sizes - np.diff(lists.offsets.to_numpy())), pa.array(np.add.reduceat(log, begins) - sizes * every), pa.array(np.add.reduceat(chances, begins)), lists],
-                    ["id", "n_tokens", "n_known", "base_score", "score", "rare"],
-                )
-
-    scored = stored(texts.where("id is not null").select("id", "text").mapInArrow(score, "id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"), "scores")
-    # A rare word makes up a tiny share of all tokens, so no key of this join is hot.
-    rare = scored.select("id", F.explode("rare").alias("word")).join(counts, "word").groupBy("id").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("log"))
-    both = scored.drop("rare").unionByName(rare.select("id", F.lit(0).cast("long").alias("n_tokens"), F.col("known").alias("n_known"), F.col("log").alias("base_score"), F.col("log").alias("score")))
+    others, other_words = total.n - int(head_counts.sum()), total.v - len(head)
+    depth = 1
+    bits, parts = LEAST_BITS, 1
+    model = MaxEnt(head_counts, others + 1.0, depth, bits, parts)
+    every, rest = np.log10(total.n + total.v + 1), np.log10(others + other_words + 1)
+
+    def scores(part: int) -> DataFrame:
+        weights = _fit_weights(texts.where("teaches"), head, model.with_part(part), total.n)
+        shared = spark.sparkContext.broadcast((head, head_counts, model.with_part(part, weights)))
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hashes, counts, model = shared.value
+            model = model.with_part(part, model.weights.astype(np.float32))
+            words, logs = HeadWords(hashes), np.log10(np.append(counts, 0) + 1.0)  # place -1 is the last
+            for batch in batches:
+                for first, end, data, offsets in text_blocks(batch.column(1)):
+                    stream, bounds = token_stream(data, offsets)
+                    places = words.find(stream)
+                    begins, sizes, far = bounds[:-1], np.diff(bounds), places < 0
+                    tree, by_bits = (x / np.log(10) for x in model.log_chances(places, stream, bounds))
+                    lists = np.concatenate([[0], np.cumsum(np.add.reduceat(far, begins, dtype=np.int64))]).astype(np.int32)
+                    rare = pa.StructArray.from_arrays([pa.array(stream[far].view(np.int64)), pa.array(by_bits[far])], ["word", "way"])
+                    sums = [sizes, sizes - np.diff(lists), np.add.reduceat(logs[places], begins) - sizes * every, -rest * np.diff(lists)]
+                    if part:  # what does not depend on weights counts once
+                        sums = [np.zeros_like(x) for x in sums]
+                    sums[3] = sums[3] + np.add.reduceat(tree, begins)
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(lists), rare)], ["id", "n_tokens", "n_known", "base_score", "score", "rare"])
+
+        found = texts.where("id is not null").select("id", "text").mapInArrow(score, "id long, n_tokens long, n_known long, base_score double, score double, rare array<struct<word:long,way:double>>")
+        return stored(found, "scores").withColumn("first", F.lit(part == 0))
+
+    scored = scores(0)
+    for part in range(1, parts):
+        scored = scored.unionByName(scores(part))
+    both = scored.drop("rare", "first")
+    if other_words:
+        # The words outside the tree, each with its share of the words on the same way.
+        least, last = int(head_counts[-1]), int(head[-1:].view(np.int64)[0])
+        way = Window.partitionBy(F.shiftrightunsigned("word", 64 - depth))
+        shares = counts.where((F.col("n") < least) | ((F.col("n") == least) & (F.col("word") > last))).select("word", "n", F.log10((F.col("n") + 1) / F.sum(F.col("n") + 1).over(way)).alias("share"))
+        # A rare word makes up a tiny share of all tokens, so no key of this join is hot.
+        rare = scored.select("id", "first", F.inline("rare")).join(shares, "word")
+        once = lambda c: F.sum(F.when(F.col("first"), c).otherwise(0))
+        rare = rare.groupBy("id").agg(once(F.lit(1)).alias("n_known"), once(F.log10(F.col("n") + 1)).alias("base_score"), (F.sum("way") + once(F.col("share") + float(np.log10(others + other_words)))).alias("score"))
+        both = both.unionByName(rare.withColumn("n_tokens", F.lit(0).cast("long")))
     summed = both.groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
     return summed.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total.n).cast("long").alias("train_tokens"), "base_score", "score")
