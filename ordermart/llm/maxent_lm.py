@@ -8,7 +8,9 @@ as their counts.  All others share one of its leaves, under which the bits of a
 word's hash are the turns; few words share a way, and within it a word's chance
 follows its count.  Every training text is counted and fitted.
 
-Counts of the most frequent words are broadcast, those of the
+The weights grow with the training tokens.  As each turn has a model of its
+own, turns are dealt into parts of bounded size that are fitted and applied one
+after the other.  Counts of the most frequent words are broadcast, those of the
 rest are joined, so the vocabulary may grow without bound.
 """
 
@@ -27,8 +29,8 @@ from ordermart.llm.tokens import Words, mix, text_blocks
 
 #: Words whose counts every task holds (12 bytes each); the others are joined.
 HEAD_WORDS = 1 << 19
-#: Logarithm of the number of weights.
-LEAST_BITS = 22
+#: Weights of a model at least, training tokens for each further one, and weights held at a time.
+LEAST_BITS, TOKENS_PER_WEIGHT, PART_BITS = 22, 8, 24
 #: Training tokens that one task fits (about), and tasks at least.
 SHARD_TOKENS, LEAST_SHARDS = 10_000_000, 4
 #: Weights that travel as one row.
@@ -258,6 +260,12 @@ def _fit_weights(texts: DataFrame, head: np.ndarray, model: MaxEnt) -> None:
         model.classes, model.words = both[: 1 << ROW_BITS], both[1 << ROW_BITS :]
 
 
+def model_size(tokens: int) -> tuple[int, int]:
+    """Logarithm of the number of weights in a part, and the number of parts, for so many training tokens."""
+    bits = max(LEAST_BITS, (tokens // TOKENS_PER_WEIGHT).bit_length())
+    return min(bits, PART_BITS), 1 << max(0, bits - PART_BITS)
+
+
 def _combined(table: pa.Table) -> pa.Table:
     """The shards' weights combined as normal distributions that share one prior.
 
@@ -314,7 +322,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     head, head_counts = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
     others, other_words = total.n - int(head_counts.sum()), total.v - len(head)
     depth = 1
-    bits, parts = LEAST_BITS, 1
+    bits, parts = model_size(total.n)
     model = MaxEnt(head_counts, others + 1.0, depth, bits, parts)
     every, rest = np.log10(total.n + total.v + 1), np.log10(others + other_words + 1)
 
