@@ -321,7 +321,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     top = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()
     head, head_counts = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
     others, other_words = total.n - int(head_counts.sum()), total.v - len(head)
-    depth = 1
+    depth = max(1, other_words.bit_length() - 3)  # some eight words share a way, so hardly any way is empty
     bits, parts = model_size(total.n)
     model = MaxEnt(head_counts, others + 1.0, depth, bits, parts)
     every, rest = np.log10(total.n + total.v + 1), np.log10(others + other_words + 1)
