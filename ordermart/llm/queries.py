@@ -72,9 +72,9 @@ def shingle_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def secret_ratios(docs: DataFrame, id_col: str = "doc_id") -> list[float]:
-    """Character models trained on about ``secrets.FIT_ROWS`` documents, chosen by the hash of their id."""
+    """Character models trained on the pattern secrets of all documents and the words of about ``secrets.FIT_ROWS``, chosen by the hash of their id."""
     share = -(-docs.count() // secrets.FIT_ROWS) or 1
-    return secrets.train(secrets.labelled_strings(docs.where(F.pmod(F.xxhash64(id_col), F.lit(share)) == 0)))
+    return secrets.train(secrets.labelled_strings(docs, F.pmod(F.xxhash64(id_col), F.lit(share)) == 0))
 
 
 def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ HEX = r"[0-9a-f]{32,}"
 KINDS = ("assign", "access", "hex", "random")
 #: Strings of at least 20 characters are judged by the models.
 LONG = r"[A-Za-z0-9+/_=-]{20,}"
-#: Documents the models are trained on at most (about).
+#: Documents whose ordinary words the models are trained on at most (about).
 FIT_ROWS = 8_000
 #: How many times likelier (natural logarithm) a string must be as a random one.
 LEAST_RATIO = 12.0
@@ -47,13 +47,16 @@ def _value(match: Column) -> Column:
     return F.regexp_extract(match, ASSIGN, 2)
 
 
-def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Sample strings to train on, as ``string`` and ``random``: values that the patterns find, and long plain words."""
+def labelled_strings(docs: DataFrame, ordinary: Column, text_col: str = "text") -> DataFrame:
+    """Strings to train on, as ``string`` and ``random``: values that the patterns find, and long plain words.
+
+    The values may be rare and come from all documents, the plentiful words from those where ``ordinary`` holds.
+    """
     text = F.col(f"`{text_col}`").cast("string")
     secret = F.concat(F.transform(F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(0)), _value), F.regexp_extract_all(text, F.lit(ACCESS), F.lit(0)), F.regexp_extract_all(text, F.lit(HEX), F.lit(0)))
     plain = F.regexp_extract_all(text, F.lit(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z][a-z]+(?:[_-]?[A-Za-z][a-z]+)*(?![A-Za-z0-9+/_=-])"), F.lit(0))
     random = docs.select(F.explode(secret).alias("string"), F.lit(True).alias("random")).where("length(string) >= 16")
-    return random.union(docs.select(F.explode(plain).alias("string"), F.lit(False)).where("length(string) >= 6"))
+    return random.union(docs.where(ordinary).select(F.explode(plain).alias("string"), F.lit(False)).where("length(string) >= 6"))
 
 
 def train(strings: DataFrame) -> list[float]:
