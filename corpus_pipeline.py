@@ -25,16 +25,25 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
     return quality.score(docs, model, score_col="quality_score").where(F.col("quality_score") >= CUT).select(*docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The rows with a lasting ``row_key`` each, as ids may be missing or repeated."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest id."""
-    copies = jaccard_components(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near copies the document with the smallest id; one without an id stays only if all lack one."""
+    rows = _keyed(docs)
+    groups = jaccard_components(rows, "row_key").join(rows.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without a passage of ``benchmark``."""
-    leaks = find_passages(docs, table(spark, source_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = _keyed(docs)
+    leaks = find_passages(rows, table(spark, source_dir, "benchmark"), "row_key").select("row_key").distinct()
+    return rows.join(leaks, "row_key", "left_anti").select(*docs.columns)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
