@@ -21,7 +21,7 @@ from ordermart.llm.store import stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on ``labels``, does not reject."""
-    model = quality.train(labelled_sample(docs, table(spark, source_dir, "labels"), "quality", F.lit(True), FIT_ROWS))
+    model = quality.train(labelled_sample(docs, table(spark, source_dir, "labels"), "quality", F.lit(True), FIT_ROWS), docs)
     return quality.score(docs, model, score_col="quality_score").where(F.col("quality_score") >= CUT).select(*docs.columns)
 
 

@@ -134,10 +134,11 @@ def network_scores(x: np.ndarray, model: dict[str, np.ndarray]) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logits / model["temperature"], -500, 500)))
 
 
-def train(sample: DataFrame) -> tuple[np.ndarray, dict[str, np.ndarray] | None]:
-    """Symbol vectors and network from ``sample`` (``id``, ``text``, ``y``; of bounded size).
+def train(sample: DataFrame, texts: DataFrame | None = None) -> tuple[np.ndarray, dict[str, np.ndarray] | None]:
+    """Symbol vectors from column ``text`` of ``texts``, and a network from ``sample`` (``id``, ``text``, ``y``; of bounded size).
 
-    The vectors are summed over the sample in parallel.  Without rows there is
+    The vectors need no labels and are summed over all ``texts`` in parallel
+    (default: the sample's).  Without rows there is
     no network, and every text scores one half.
     """
 
@@ -148,7 +149,8 @@ def train(sample: DataFrame) -> tuple[np.ndarray, dict[str, np.ndarray] | None]:
         used = np.flatnonzero(np.abs(sums).sum(1))
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(list(sums[used]), pa.list_(pa.float64()))], ["symbol", "sums"])
 
-    parts = sample.select("text").mapInArrow(gather, "symbol long, sums array<double>")
+    texts = sample if texts is None else texts
+    parts = texts.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).mapInArrow(gather, "symbol long, sums array<double>")
     columns = [F.sum(F.col("sums")[k]).alias(f"s{k}") for k in range(SIZE)]
     table = parts.groupBy("symbol").agg(*columns).toPandas()  # at most 2 * SYMBOLS rows
     sums = np.zeros((2 * SYMBOLS, SIZE))

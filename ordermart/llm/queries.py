@@ -33,7 +33,8 @@ def tokenizer_text(spark: SparkSession, name: str = "word_bpe_49k.json", folder:
 
 def _classified(spark: SparkSession, source_dir: str, operator, label: str, folds: int, fold: int) -> DataFrame:
     docs, held = table(spark, source_dir, "documents"), is_fold("doc_id", folds, fold)
-    model = operator.train(labelled_sample(docs, table(spark, source_dir, "labels"), label, ~held, FIT_ROWS))
+    sample = labelled_sample(docs, table(spark, source_dir, "labels"), label, ~held, FIT_ROWS)
+    model = quality.train(sample, docs) if operator is quality else operator.train(sample)
     scored = operator.score(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= CUT).cast("int").alias("predicted"))
 
