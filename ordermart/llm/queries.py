@@ -83,7 +83,7 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
     found = secrets.find_secrets(docs, secret_ratios(docs)).select("doc_id", "secrets")
     base = F.filter("secrets", lambda s: s["rank"] < 3)
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(secrets.KINDS[:3])]
+    counts = [secrets.count_of_kind(name).alias(f"n_{name}") for name in secrets.KINDS[:3]]
     return found.select("doc_id", *counts, F.sha2(secrets.span_text(base).cast("binary"), 256).alias("base_sha256"), secrets.span_text(F.col("secrets")).alias("spans"))
 
 

@@ -25,6 +25,11 @@ FIT_ROWS = 8_000
 #: How many times likelier (natural logarithm) a string must be as a random one.
 LEAST_RATIO = 12.0
 
+#: Whole runs of string characters, and what no run of plain words holds: digits and
+#: signs, capitals within a word, parts of one letter, and joins that join nothing.
+RUN = r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=-]{6,}"
+NOT_WORDS = r"[^A-Za-z_-]|[A-Z](?![a-z])|(?<![A-Za-z])[a-z](?![a-z])|[_-](?![A-Za-z])|^[_-]"
+
 _SPANS = "array<struct<start:int,rank:int,end:int>>"
 _CODES = 128
 
@@ -54,7 +59,7 @@ def labelled_strings(docs: DataFrame, ordinary: Column, text_col: str = "text")
     """
     text = F.col(f"`{text_col}`").cast("string")
     secret = F.concat(F.transform(F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(0)), _value), F.regexp_extract_all(text, F.lit(ACCESS), F.lit(0)), F.regexp_extract_all(text, F.lit(HEX), F.lit(0)))
-    plain = F.regexp_extract_all(text, F.lit(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z][a-z]+(?:[_-]?[A-Za-z][a-z]+)*(?![A-Za-z0-9+/_=-])"), F.lit(0))
+    plain = F.filter(F.regexp_extract_all(text, F.lit(RUN), F.lit(0)), lambda s: ~s.rlike(NOT_WORDS))
     random = docs.select(F.explode(secret).alias("string"), F.lit(True).alias("random")).where("length(string) >= 16")
     return random.union(docs.where(ordinary).select(F.explode(plain).alias("string"), F.lit(False)).where("length(string) >= 6"))
 
@@ -104,6 +109,12 @@ def find_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text") -
     return found.select(*(F.col("row").getField(c).alias(c) for c in names), F.array_sort(F.concat("base", free)).alias("secrets"))
 
 
+def count_of_kind(kind: str) -> Column:
+    """How many of the found ``secrets`` are of one of the :data:`KINDS`."""
+    rank = KINDS.index(kind)
+    return F.size(F.filter("secrets", lambda s: s["rank"] == rank)).cast("long")
+
+
 def span_text(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     kinds = F.array(*map(F.lit, KINDS))
