@@ -13,6 +13,7 @@ from ordermart.llm.embedding_dedup import link_vectors
 from ordermart.llm.html_text import extract_text
 from ordermart.llm.jaccard_join import jaccard_components
 from ordermart.llm.labelled import is_fold, labelled_sample
+from ordermart.llm.repeated_text import cut_repeats
 from ordermart.llm.store import new_folder
 
 #: Labelled rows a classifier is fitted on at most.
@@ -87,6 +88,13 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(secrets.span_text(base).cast("binary"), 256).alias("base_sha256"), secrets.span_text(F.col("secrets")).alias("spans"))
 
 
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document stands in an earlier one, and a digest of what is left."""
+    found = cut_repeats(table(spark, source_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"), F.size("repeats").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = extract_text(table(spark, source_dir, "pages"))
