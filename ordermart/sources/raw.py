@@ -1,8 +1,10 @@
 """The nine raw marketplace exports: registry, declared schemas and readers.
 
 Each export is one table per name in a source folder, as Parquet (the default)
-or as CSV with a header.  Columns are bound by name and cast to the declared
-type; extra columns are ignored and a missing column or table is an error.
+or as CSV with a header.  Exports delivered under other names, or in several
+parts, are found by a mapping from table name to files.  Columns are bound by
+name and cast to the declared type; extra columns are ignored and a missing
+column, file or table is an error.
 Times stay text here: :func:`ordermart.operators.star.typed_orders` and
 :func:`~ordermart.operators.star.typed_reviews` parse them.
 
@@ -12,8 +14,9 @@ asks for it, so a query that needs two exports never lists the other seven.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,12 +111,19 @@ TIME_COLUMNS: dict[str, tuple[str, ...]] = {
 CSV_MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None", "<NA>", "#N/A", "#N/A N/A", "#NA", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
 
 # Tables whose file order matters ("first" values); CSV exports without a
-# src_line column get one from the position of the record in its file.
+# src_line column get one from the part's place in the export and the record's
+# place in the part.
 _ORDERED = ("raw_order_payments", "raw_geolocation")
 
+# Low bits of a generated src_line, and of Spark's generated ids: the row within a task.
+_ROW_BITS = 33
+
+# Files of an export: one path or several, in export order, each a file or a folder of part files.
+Files = str | Sequence[str]
+
 
 class RawTableError(ValueError):
-    """An unknown raw table name or an export missing a declared column."""
+    """An unknown raw table name, or an export without its file or a declared column."""
 
 
 def _bind(df: DataFrame, name: str) -> DataFrame:
@@ -128,6 +138,21 @@ def _bind(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[c if present[c] == t else F.col(c).cast(t).alias(c) for c, t in declared])
 
 
+def _in_file_order(df: DataFrame, paths: list[str]) -> DataFrame:
+    """Add ``src_line``, ascending by part and then by record, whatever order Spark reads the files in.
+
+    Parts follow the order of ``paths``, and those of one folder their names.  A
+    multi-line CSV file is read by one task from start to end, so the row number
+    within the task ascends in it.  The list of files is broadcast.
+    """
+    spark = df.sparkSession
+    parts = [f for path in paths for f in sorted(spark.read.text(path).inputFiles())]
+    order = spark.createDataFrame([(f.replace("file:///", "file:/", 1), i) for i, f in enumerate(parts)], "_file string, _part bigint")
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), row.alias("_row")).join(F.broadcast(order), "_file")
+    return placed.withColumn("src_line", F.shiftleft("_part", _ROW_BITS) + F.col("_row")).drop("_file", "_part", "_row")
+
+
 def read_raw_table(
     spark: SparkSession,
     source_dir: str,
@@ -135,6 +160,7 @@ def read_raw_table(
     fmt: str = "parquet",
     line_sep: str | None = None,
     multi_line: bool = True,
+    files: Files | None = None,
 ) -> DataFrame:
     """Read one raw export by name, bound to its declared schema.
 
@@ -145,6 +171,10 @@ def read_raw_table(
     a number in a numeric column fails the cast instead of silently changing
     the column's type.
 
+    ``files`` names the export's file or files below ``source_dir`` when they are
+    not called after the table.  Several parts are read in the given order, and
+    all must have the same header.
+
     ``line_sep`` names the CSV record separator (CR LF or LF).  Given, quoted
     text is kept byte for byte; left out, separators are detected per file
     and a CR LF inside a quoted field is read as LF.
@@ -156,32 +186,36 @@ def read_raw_table(
     """
     if name not in RAW_SCHEMAS:
         raise RawTableError(f"unknown raw table {name!r}; expected one of {', '.join(RAW_TABLES)}")
-    base = source_dir.rstrip("/")
-    if fmt == "parquet":
-        return _bind(spark.read.parquet(f"{base}/{name}.parquet"), name)
-    if fmt == "csv":
+    if fmt not in ("parquet", "csv"):
+        raise RawTableError(f"unsupported export format {fmt!r}; use 'parquet' or 'csv'")
+    files = [f"{name}.{fmt}"] if files is None else [files] if isinstance(files, str) else list(files)
+    paths = [f"{source_dir.rstrip('/')}/{f}" for f in files]
+    try:
+        if fmt == "parquet":
+            return _bind(spark.read.parquet(*paths), name)
         reader = spark.read.options(
-            header=True, multiLine=multi_line, escape='"', inferSchema=False, encoding="UTF-8"
+            header=True, multiLine=multi_line, escape='"', inferSchema=False, encoding="UTF-8", enforceSchema=False
         )
         if line_sep:
             reader = reader.option("lineSep", line_sep)
-        df = reader.csv(f"{base}/{name}.csv")
-        if name in _ORDERED and "src_line" not in df.columns:
-            if not multi_line:
-                raise RawTableError(f"{name} needs a src_line column when read with multi_line=False")
-            # One file per export, read as one split (multiLine), so the
-            # generated id ascends in file order.
-            df = df.withColumn("src_line", F.monotonically_increasing_id())
-        df = df.select(
-            *[
-                F.when(F.col(c).isin(list(CSV_MISSING_TOKENS)), F.lit(None)).otherwise(F.col(c)).alias(c)
-                if c != "src_line"
-                else F.col(c)
-                for c in df.columns
-            ]
-        )
-        return _bind(df, name)
-    raise RawTableError(f"unsupported export format {fmt!r}; use 'parquet' or 'csv'")
+        df = reader.csv(paths)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise RawTableError(f"{name} has no file {' or '.join(paths)}") from error
+        raise
+    if name in _ORDERED and "src_line" not in df.columns:
+        if not multi_line:
+            raise RawTableError(f"{name} needs a src_line column when read with multi_line=False")
+        df = _in_file_order(df, paths)
+    df = df.select(
+        *[
+            F.when(F.col(c).isin(list(CSV_MISSING_TOKENS)), F.lit(None)).otherwise(F.col(c)).alias(c)
+            if c != "src_line"
+            else F.col(c)
+            for c in df.columns
+        ]
+    )
+    return _bind(df, name)
 
 
 class RawSource(Mapping[str, DataFrame]):
@@ -191,17 +225,25 @@ class RawSource(Mapping[str, DataFrame]):
     """
 
     def __init__(
-        self, spark: SparkSession, source_dir: str, fmt: str = "parquet", line_sep: str | None = None
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        fmt: str = "parquet",
+        line_sep: str | None = None,
+        files: Mapping[str, Files] | None = None,
     ) -> None:
         self.spark = spark
         self.source_dir = source_dir
         self.fmt = fmt
         self.line_sep = line_sep
+        self.files = files or {}
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = read_raw_table(self.spark, self.source_dir, name, self.fmt, self.line_sep)
+            self._tables[name] = read_raw_table(
+                self.spark, self.source_dir, name, self.fmt, self.line_sep, files=self.files.get(name)
+            )
         return self._tables[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -212,7 +254,18 @@ class RawSource(Mapping[str, DataFrame]):
 
 
 def read_raw_tables(
-    spark: SparkSession, source_dir: str, fmt: str = "parquet", line_sep: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    fmt: str = "parquet",
+    line_sep: str | None = None,
+    files: Mapping[str, Files] | None = None,
 ) -> RawSource:
-    """All nine exports of ``source_dir`` as a lazily opened mapping."""
-    return RawSource(spark, source_dir, fmt, line_sep)
+    """All nine exports of ``source_dir`` as a lazily opened mapping.
+
+    ``files`` maps table names to file names; a table that it leaves out is read
+    from ``<name>.<fmt>``.
+    """
+    unknown = set(files or ()) - set(RAW_TABLES)
+    if unknown:
+        raise RawTableError(f"unknown raw table(s): {', '.join(sorted(unknown))}")
+    return RawSource(spark, source_dir, fmt, line_sep, files)

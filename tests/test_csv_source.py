@@ -110,3 +110,38 @@ def test_single_line_csv_can_be_split(spark, scratch_dir):
     write(scratch_dir, "raw_geolocation", header + "1000,1.0,2.0,x,SP\n")
     with pytest.raises(RawTableError, match="src_line"):
         read_raw_table(spark, scratch_dir, "raw_geolocation", fmt="csv", multi_line=False)
+
+
+HEADER = "geolocation_zip_code_prefix,geolocation_lat,geolocation_lng,geolocation_city,geolocation_state\n"
+
+
+def test_parts_keep_their_order_whatever_their_size(spark, scratch_dir):
+    # Spark reads larger files first; here the larger part comes last.
+    parts = {"delivery/b first": range(3), "delivery/a second": range(3, 3000)}
+    os.mkdir(os.path.join(scratch_dir, "delivery"))
+    for part, numbers in parts.items():
+        write(scratch_dir, part, HEADER + "".join(f"1000,1.0,2.0,city {i},SP\n" for i in numbers))
+    files = [f"{part}.csv" for part in parts]
+    rows = read_raw_table(spark, scratch_dir, "raw_geolocation", fmt="csv", files=files).orderBy("src_line").collect()
+    assert [r.geolocation_city for r in rows] == [f"city {i}" for i in range(3000)]
+    assert len({r.src_line for r in rows}) == 3000
+    # A folder's parts follow their names.
+    folder = read_raw_table(spark, scratch_dir, "raw_geolocation", fmt="csv", files="delivery").orderBy("src_line")
+    assert folder.first().geolocation_city == "city 3"
+
+
+def test_exports_under_their_own_names(spark, scratch_dir):
+    write(scratch_dir, "clients 2021", "customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state\nc1,u1,1,NA,SP\n")
+    raw = read_raw_tables(spark, scratch_dir, fmt="csv", files={"raw_customers": "clients 2021.csv"})
+    assert [tuple(r) for r in raw["raw_customers"].collect()] == [("c1", "u1", 1, None, "SP")]
+    with pytest.raises(RawTableError, match="raw_sellers has no file"):
+        raw["raw_sellers"]
+    with pytest.raises(RawTableError, match="unknown raw table"):
+        read_raw_tables(spark, scratch_dir, fmt="csv", files={"customers": "clients 2021.csv"})
+
+
+def test_parts_with_different_headers_are_an_error(spark, scratch_dir):
+    write(scratch_dir, "one", "seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,1,x,SP\n")
+    write(scratch_dir, "two", "seller_id,seller_zip_code_prefix,seller_state,seller_city\ns2,1,SP,x\n")
+    with pytest.raises(Exception, match="header"):
+        read_raw_table(spark, scratch_dir, "raw_sellers", fmt="csv", files=["one.csv", "two.csv"]).collect()
