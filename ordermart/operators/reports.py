@@ -75,3 +75,22 @@ def delivery_summary(fact_orders: DataFrame) -> DataFrame:
         F.avg("delivery_days").alias("avg_delivery_days"),
         rounded_pct(F.count_if(F.col("delivered_late")), n).alias("late_pct"),
     )
+
+
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: ``filled`` (rows with a value) and ``distinct_values``.
+
+    Each table is read once.  Equal values of a column are combined before the
+    shuffle, and no task gets more than a share of a column's different values.
+    Text is compared exactly.
+    """
+
+    def profile(name: str, df: DataFrame) -> DataFrame:
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns])
+        values = df.select(F.explode(cells).alias("cell")).groupBy("cell.column_name", "cell.value").agg(F.count(F.lit(1)).alias("_rows"))
+        return values.groupBy("column_name").agg(
+            F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("_rows"))), F.lit(0)).alias("filled"),
+            F.count("value").alias("distinct_values"),
+        ).select(F.lit(name).alias("table_name"), "column_name", "filled", "distinct_values")
+
+    return reduce(DataFrame.unionByName, [profile(name, df) for name, df in tables.items()])

@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from dataclasses import dataclass
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -96,6 +96,34 @@ def replace_table(
     )
 
 
+def replace_partitions(
+    spark: SparkSession, df: DataFrame, name: str, root: str, database: str, column: str, values: Iterable[str | None]
+) -> None:
+    """Replace the partitions ``values`` of a stored table by the rows of ``df``.
+
+    ``df`` may read the table itself: its rows go to a new folder, and only then is
+    each partition pointed at its part of it.  A partition without rows is taken out
+    of the catalog.  Other partitions and all earlier files stay.  Large partitions
+    are written by several tasks, small ones by one.
+    """
+    qualified = f"`{database}`.`{name}`"
+    if column not in [c.name for c in spark.catalog.listColumns(qualified) if c.isPartition]:
+        raise ValueError(f"{database}.{name} is not partitioned by {column}")
+    path = f"{root.rstrip('/')}/{name}/load-{new_load_id()}"
+    df.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    filled = {r[0] for r in spark.read.schema(df.schema).parquet(path).select(column).distinct().collect()}
+    for value in values:
+        literal = "null" if value is None else "'" + value.replace("'", "\\'") + "'"
+        partition = f"PARTITION ({column} = {literal})"
+        if value not in filled:
+            spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS {partition}")
+            continue
+        folder = f"{path}/{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+        spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {partition} LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {qualified} {partition} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(qualified)
+
+
 def _point_table_at(spark: SparkSession, database: str, name: str, path: str, attempts: int = 3) -> None:
     """Point the catalog entry ``database.name`` at ``path`` (an external table).
 

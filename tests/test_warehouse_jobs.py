@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from ordermart.operators import views
+from ordermart.operators import reports, views
 from ordermart.plans import jobs
+from ordermart.plans.lasting_views import create_lasting_views
 from ordermart.plans.warehouse import TABLE_NAMES, Warehouse, slice_by_half_year
 from ordermart.session import warehouse_root
 from ordermart.sources.raw import read_raw_tables
@@ -80,3 +81,22 @@ def test_partitioned_and_bucketed_layout_gives_same_views_with_fewer_shuffles(sp
 
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lasting_views_serve_a_second_session(spark):
+    raw = read_raw_tables(spark, data_dir("sf0.01"))
+    jobs.warehouse_load(spark, raw, warehouse_root(spark, "lasting_test"), "lasting_test").collect()
+    assert {r.view_name for r in create_lasting_views(spark, "lasting_test").collect()} == set(views.VIEW_NAMES)
+    wh, other = jobs.stored_warehouse(spark, "lasting_test"), spark.newSession()
+    built = views.all_views(wh.fact_orders, wh.order_items_detail, wh.dim_customers, wh.dim_products, wh.dim_sellers, wh.dim_geography)
+    for name, df in built.items():
+        found = other.sql(f"SELECT * FROM lasting_test.{name}")
+        assert found.columns == df.columns
+        assert norm_rows(found.collect()) == norm_rows(df.collect()), name
+
+
+def test_column_profile_counts_values(spark):
+    rows = [(1, "a", 1.5, None), (2, "A", 1.5, None), (2, None, None, None)]
+    df = spark.createDataFrame(rows, "k int, t string, m double, empty string")
+    found = {tuple(r) for r in reports.column_profile({"x": df, "y": df.select("k")}).collect()}
+    assert found == {("x", "k", 3, 2), ("x", "t", 2, 2), ("x", "m", 2, 1), ("x", "empty", 0, 0), ("y", "k", 3, 2)}
