@@ -219,6 +219,16 @@ def estimate_buffer(delivery_performance: DataFrame) -> DataFrame:
     )
 
 
+def delivery_estimate_trend(delivery_performance: DataFrame) -> DataFrame:
+    """The buffer ratio per month and its difference from that of the first month that has one.
+
+    Months without a ratio keep their row and are no base.  The window sees one row per month.
+    """
+    trend = estimate_buffer(delivery_performance).select("order_month", "buffer_ratio")
+    first = F.min_by("buffer_ratio", F.when(F.col("buffer_ratio").isNotNull(), F.col("order_month"))).over(Window.partitionBy())
+    return trend.withColumn("change_since_first", F.col("buffer_ratio") - first)
+
+
 def monthly_status_mix(typed_orders: DataFrame) -> DataFrame:
     """Count and share of each exact status among each purchase month's orders."""
     counts = (

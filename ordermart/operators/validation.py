@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.numbers import MONEY, money
 from ordermart.functions.text import title_case
 from ordermart.functions.time import month_label, parse_wallclock
 from ordermart.operators.star import typed_orders
@@ -164,3 +165,19 @@ def repeated_rows(table: DataFrame, table_name: str) -> DataFrame:
 def duplicate_raw_rows(raw) -> DataFrame:
     """Exact repeated records in each of the nine raw exports."""
     return _union_all([repeated_rows(raw[name], name) for name in RAW_TABLES])
+
+
+def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose payments do not add up to the price and freight of their lines.
+
+    A line sent twice (same order and line number) counts once, every payment counts.
+    Missing amounts, lines and payments count as 0, so an order with neither balances.
+    """
+    line = items.groupBy("order_id", "order_item_id").agg(*[F.max(money(c)).alias(c) for c in ("price", "freight_value")])
+    zero = F.lit(0).cast(MONEY)
+    amount = lambda c: F.coalesce(F.sum(c), zero)
+    due = line.groupBy("order_id").agg((amount("price") + amount("freight_value")).alias("due"))
+    paid = payments.groupBy("order_id").agg(amount(money("payment_value")).alias("paid"))
+    both = orders.select("order_id", "order_status").join(due, "order_id", "left").join(paid, "order_id", "left")
+    both = both.withColumns({c: F.coalesce(c, zero) for c in ("due", "paid")}).withColumn("difference", F.col("paid") - F.col("due"))
+    return both.where("difference <> 0").select("order_id", "order_status", *[F.col(c).cast("double").alias(c) for c in ("due", "paid", "difference")])

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import approximate, insights, reports, star, validation, views
+from ordermart.operators import approximate, fulfilment, insights, persons, reports, risk, star, validation, views
 from ordermart.plans import jobs
 from ordermart.plans import warehouse as slices
 from ordermart.plans.warehouse import Warehouse, slice_warehouse
@@ -274,6 +274,12 @@ def duplicate_raw_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return validation.duplicate_raw_rows(_raw(spark, source_dir))
 
 
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose payments do not add up to what their lines cost."""
+    raw = _raw(spark, source_dir)
+    return validation.payment_reconciliation(raw["raw_orders"], raw["raw_order_items"], raw["raw_order_payments"])
+
+
 # ----------------------------------------------------------------- approximate
 
 
@@ -436,6 +442,40 @@ def seller_customer_state_flow(spark: SparkSession, source_dir: str) -> DataFram
     return insights.seller_customer_state_flow(wh.order_items_detail, wh.fact_orders, wh.dim_sellers, wh.dim_customers)
 
 
+def delivery_estimate_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly ratio of promised to actual delivery days and its change since the first month."""
+    return insights.delivery_estimate_trend(views.delivery_performance(_wh(spark, source_dir).fact_orders))
+
+
+# ----------------------------------------------------- persons, routes and risk
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeat buying per first-purchase month and months since."""
+    wh = _wh(spark, source_dir)
+    return persons.customer_cohort_retention(wh.fact_orders, wh.dim_customers)
+
+
+def distance_delivery_profile(spark: SparkSession, source_dir: str, band_km: int = 100) -> DataFrame:
+    """Freight, delivery time and lateness by distance between seller and customer."""
+    raw, wh = _raw(spark, source_dir), _wh(spark, source_dir)
+    return fulfilment.distance_delivery_profile(
+        raw["raw_orders"], raw["raw_order_items"], wh.dim_customers, wh.dim_sellers, wh.dim_geography, band_km
+    )
+
+
+def fulfilment_bottlenecks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median days of each fulfilment phase per month, late orders beside punctual ones."""
+    raw = _raw(spark, source_dir)
+    return fulfilment.fulfilment_bottlenecks(raw["raw_orders"], raw["raw_order_items"])
+
+
+def late_delivery_risk(spark: SparkSession, source_dir: str, start: str = "2021-01-01 00:00:00") -> DataFrame:
+    """Probability that each order purchased from ``start`` on misses its promised date."""
+    raw = _raw(spark, source_dir)
+    return risk.late_delivery_risk(raw["raw_orders"], raw["raw_order_items"], raw["raw_customers"], raw["raw_sellers"], start)
+
+
 # ----------------------------------------------------------------------- slices
 
 
