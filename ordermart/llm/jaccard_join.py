@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.components import connected_components
 from ordermart.llm.store import stored
-from ordermart.llm.tokens import Words, distinct_per_text, shingles, text_blocks
+from ordermart.llm.tokens import Words, distinct_per_text, mix, shingles, text_blocks
 
 #: A shingle's key is its document count (up to this) above 48 bits of its hash:
 #: in the order of keys rare shingles come first.
@@ -69,37 +69,54 @@ def _column_blocks(buckets: int):
     return run
 
 
-def _shared_columns(table: pa.Table) -> pa.Table:
-    """Of one bucket: each document's shingles that another document has too, as keys."""
-    rosters, ids, hashes = [], [], []
-    for who, counts, data in zip(*(table.column(c).to_pylist() for c in ("ids", "counts", "hashes")), strict=True):
-        who, counts = np.frombuffer(who, "<i8"), np.frombuffer(counts, "<i4")
-        if data:
-            ids.append(np.repeat(who, counts))
-            hashes.append(_from_six_bytes(data))
-        else:
-            rosters.append((who, counts))
-    out_ids, out_sizes, out_keys, lengths = [], [], np.zeros(0, np.int64), []
-    if ids:
-        ids, hashes = np.concatenate(ids), np.concatenate(hashes)
-        order = np.argsort(hashes)
-        ids, hashes = ids[order], hashes[order]
-        first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-        runs = np.diff(first, append=len(hashes))
-        found = np.repeat(runs, runs)
-        keep = found > 1
-        ids, keys = ids[keep], (np.minimum(found[keep], _MOST).astype(np.int64) << 48) | hashes[keep].astype(np.int64)
-        order = np.argsort(ids, kind="stable")
-        ids, out_keys = ids[order], keys[order]
-        first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])) if len(ids) else np.zeros(0, int)
-        out_ids, lengths, out_sizes = [ids[first]], [np.diff(first, append=len(ids))], [np.zeros(len(first), np.int32)]
-    for who, counts in rosters:
-        out_ids.append(who)
-        out_sizes.append(counts)
-        lengths.append(np.zeros(len(who), np.int64))
-    join = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.zeros(0, kind)
-    offsets = np.concatenate([[0], np.cumsum(join(lengths, np.int64))]).astype(np.int32)
-    return pa.table({"id": join(out_ids, np.int64), "size": join(out_sizes, np.int32), "keys": pa.ListArray.from_arrays(pa.array(offsets), pa.array(out_keys))})
+def _shared_columns(parts: int):
+    """Of one bucket: each document's shingles that another document has too, as keys.
+
+    They are packed by destination, one row for all documents of a part, so the rows do
+    not grow with documents times buckets.  Document sizes go the same way.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64))]  # id, size (0: a key follows), key
+        ids, hashes = [], []
+        for who, counts, data in zip(*(table.column(c).to_pylist() for c in ("ids", "counts", "hashes")), strict=True):
+            who, counts = np.frombuffer(who, "<i8"), np.frombuffer(counts, "<i4")
+            if data:
+                ids.append(np.repeat(who, counts))
+                hashes.append(_from_six_bytes(data))
+            else:
+                found.append((who, counts, np.full(len(who), -1)))
+        if ids:
+            ids, hashes = np.concatenate(ids), np.concatenate(hashes)
+            order = np.argsort(hashes)
+            ids, hashes = ids[order], hashes[order]
+            first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+            runs = np.diff(first, append=len(hashes))
+            runs = np.repeat(runs, runs)
+            keep = runs > 1
+            keys = (np.minimum(runs[keep], _MOST).astype(np.int64) << 48) | hashes[keep].astype(np.int64)
+            found.append((ids[keep], np.zeros(len(keys), np.int32), keys))
+        ids, sizes, keys = (np.concatenate(x) for x in zip(*found, strict=True))
+        part = (mix(ids.astype(np.uint64)) % np.uint64(parts)).astype(np.int32)
+        order = np.lexsort((ids, part))
+        cuts = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
+        pieces = [order[low:high] for low, high in zip(cuts[:-1], cuts[1:], strict=True)]
+        pack = lambda values, kind: pa.array([values[p].astype(kind).tobytes() for p in pieces], pa.binary())
+        return pa.table({"part": pa.array([part[p[0]] for p in pieces], pa.int32()), "ids": pack(ids, "<i8"), "sizes": pack(sizes, "<i4"), "keys": pack(keys, "<i8")})
+
+    return run
+
+
+def _whole_sets(table: pa.Table) -> pa.Table:
+    """Of one part: every document's size and its shared keys in order."""
+    ids, sizes, keys = (np.concatenate([np.frombuffer(x, kind) for x in table[c].to_pylist()]) for c, kind in (("ids", "<i8"), ("sizes", "<i4"), ("keys", "<i8")))
+    order = np.lexsort((-sizes, keys, ids))  # the (largest) size of a document comes before its keys
+    ids, sizes, keys = ids[order], sizes[order], keys[order]
+    new = np.concatenate([[True], (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1])])  # rows sent twice count once
+    ids, sizes, keys = ids[new], sizes[new], keys[new]
+    head = keys < 0
+    offsets = np.append(np.cumsum(~head)[head], (~head).sum()).astype(np.int32)
+    return pa.table({"id": ids[head], "size": sizes[head], "keys": pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[~head]))})
 
 
 def _overlapping(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -123,12 +140,13 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     are left out.  Ids are integers.
     """
     spark = docs.sparkSession
-    buckets = _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = _BUCKETS_PER_PARTITION * partitions
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text")).where("id is not null")
     blocks = texts.mapInArrow(_column_blocks(buckets), "bucket int, ids binary, counts binary, hashes binary")
-    shared = blocks.groupBy("bucket").applyInArrow(_shared_columns, "id long, size int, keys array<long>")
+    shared = blocks.groupBy("bucket").applyInArrow(_shared_columns(partitions), "part int, ids binary, sizes binary, keys binary")
     least = F.ceil(F.col("size") * percent / 100)
-    whole = shared.groupBy("id").agg(F.max("size").alias("size"), F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.when(F.size("keys") > 0, F.col("keys")))))).alias("keys"))
+    whole = shared.groupBy("part").applyInArrow(_whole_sets, "id long, size int, keys array<long>")
     found = stored(whole.select("id", "size", F.when((F.size("keys") >= least) & (F.col("size") > 0), F.col("keys")).alias("keys")), "shingles")
 
     likely = found.where("keys is not null")
