@@ -19,13 +19,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.operators import approximate, fulfilment, insights, persons, reports, risk, star, validation, views
-from ordermart.plans import jobs
+from ordermart.plans import jobs, live_views
 from ordermart.plans import warehouse as slices
 from ordermart.plans.warehouse import Warehouse, slice_warehouse
 from ordermart.session import checkpoint_base, warehouse_root
-from ordermart.sources.raw import read_raw_table, read_raw_tables
+from ordermart.sources.raw import ORDER_UPDATES, read_raw_table, read_raw_tables
 from ordermart.sources.warehouse import ensure_database, export_json, new_load_id
 from ordermart.sources.warehouse import replace_table as replace_stored_table
 from ordermart.streaming import orders as streams
@@ -200,6 +201,17 @@ def etl_full_refresh(spark: SparkSession, source_dir: str, database: str = WAREH
     return jobs.etl_full_refresh(spark, _raw(spark, source_dir), warehouse_root(spark, database), database)
 
 
+def incremental_view_refresh(spark: SparkSession, source_dir: str, batches: int = 3, database: str = "ordermart_live") -> DataFrame:
+    """Store the eight views, bring them up to date from the order update feed, and compare them with before."""
+    raw, updates = _raw(spark, source_dir), read_raw_table(spark, source_dir, ORDER_UPDATES)
+    root = warehouse_root(spark, database)
+    before = live_views.store_views(spark, raw, root, database)
+    first, last = updates.agg(F.min("src_line"), F.max("src_line")).first()
+    for k in range(1, batches + 1 if last is not None else 1):
+        live_views.apply_updates(spark, raw, updates, first + (last - first) * k // batches, root, database)
+    return live_views.view_changes(before, spark.table(f"{database}.{live_views.STATE}"), Warehouse.from_raw(raw).dim_sellers)
+
+
 # ------------------------------------------------------------------ run reports
 
 

@@ -18,18 +18,22 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 PRELUDE = "star_schema"
+# Texts that are no queries; one in braces in a query file stands for the text itself.
+FRAGMENTS = (PRELUDE, "view_rows")
 
 
 def has_reference_sql(name: str) -> bool:
     """Whether query ``name`` has a reference SQL file."""
-    return name != PRELUDE and (SQL_DIR / f"{name}.sql").is_file()
+    return name not in FRAGMENTS and (SQL_DIR / f"{name}.sql").is_file()
 
 
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for query ``name``."""
-    prelude = (SQL_DIR / f"{PRELUDE}.sql").read_text()
+    fragments = {f: (SQL_DIR / f"{f}.sql").read_text() for f in FRAGMENTS}
     body = (SQL_DIR / f"{name}.sql").read_text()
-    return f"WITH\n{prelude}\n{body}"
+    for fragment, text in fragments.items():
+        body = body.replace(f"{{{fragment}}}", text)
+    return f"WITH\n{fragments[PRELUDE]}\n{body}"
 
 
 def reference_sql_for(names: Iterable[str]) -> dict[str, str]:

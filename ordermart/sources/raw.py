@@ -95,6 +95,10 @@ RAW_SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
+# The feed of order records sent after the order export: whole records, the last one counts.
+ORDER_UPDATES = "raw_order_updates"
+_SCHEMAS = {**RAW_SCHEMAS, ORDER_UPDATES: (*RAW_SCHEMAS["raw_orders"], ("src_line", "bigint"))}
+
 # Time columns held as text in the exports, per table.
 TIME_COLUMNS: dict[str, tuple[str, ...]] = {
     "raw_orders": (
@@ -113,7 +117,7 @@ CSV_MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NUL
 # Tables whose file order matters ("first" values); CSV exports without a
 # src_line column get one from the part's place in the export and the record's
 # place in the part.
-_ORDERED = ("raw_order_payments", "raw_geolocation")
+_ORDERED = ("raw_order_payments", "raw_geolocation", ORDER_UPDATES)
 
 # Low bits of a generated src_line, and of Spark's generated ids: the row within a task.
 _ROW_BITS = 33
@@ -128,7 +132,7 @@ class RawTableError(ValueError):
 
 def _bind(df: DataFrame, name: str) -> DataFrame:
     """Select the declared columns by name, cast to the declared types where they differ."""
-    declared = RAW_SCHEMAS[name]
+    declared = _SCHEMAS[name]
     present = dict(df.dtypes)
     missing = [c for c, _ in declared if c not in present]
     if missing:
@@ -184,8 +188,8 @@ def read_raw_table(
     large files are split across tasks (it then needs its own ``src_line``
     column where file order matters).
     """
-    if name not in RAW_SCHEMAS:
-        raise RawTableError(f"unknown raw table {name!r}; expected one of {', '.join(RAW_TABLES)}")
+    if name not in _SCHEMAS:
+        raise RawTableError(f"unknown raw table {name!r}; expected one of {', '.join(_SCHEMAS)}")
     if fmt not in ("parquet", "csv"):
         raise RawTableError(f"unsupported export format {fmt!r}; use 'parquet' or 'csv'")
     files = [f"{name}.{fmt}"] if files is None else [files] if isinstance(files, str) else list(files)

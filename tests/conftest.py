@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ordermart.plans import queries
-from ordermart.sources.raw import RAW_TABLES
+from ordermart.sources.raw import ORDER_UPDATES, RAW_TABLES
 
 
 def data_root() -> str:
@@ -58,9 +58,11 @@ def scratch_dir() -> str:
 
 
 def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the nine raw exports of ``folder`` as views under their names."""
+    """DuckDB with the raw exports of ``folder`` as views under their names."""
     con = duckdb.connect()
-    for t in RAW_TABLES:
+    for t in (*RAW_TABLES, ORDER_UPDATES):
+        if not os.path.exists(f"{folder}/{t}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 

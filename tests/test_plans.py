@@ -14,6 +14,7 @@ NOT_PLANNED = {
     "replace_table",
     "view_registration",
     "dashboard_extract",
+    "incremental_view_refresh",
     "stream_order_funnel",
     "stream_daily_orders",
 }
