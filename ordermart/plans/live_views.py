@@ -8,7 +8,7 @@ costs as much as the orders it touches and not a full refresh.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +18,7 @@ from ordermart.functions.numbers import ratio, rounded_pct
 from ordermart.operators import star
 from ordermart.operators.views import delivered, seller_rows
 from ordermart.plans.warehouse import Warehouse
+from ordermart.session import ensure_checkpoint_dir
 from ordermart.sources.warehouse import ensure_database, replace_table
 
 STATE = "view_state"
@@ -32,17 +33,17 @@ _KEYS = ("view_name", "group_key", "lat", "lng")
 _SUMS = ("orders", *MEASURES, *(f"{m}_n" for m in MEASURES))
 
 
-def _signed(rows: DataFrame, *keys: str) -> DataFrame:
+def _signed(rows: DataFrame, measures: Sequence[str], *keys: str) -> DataFrame:
     """Contributions of rows per key: ``sign`` (1 or -1) times their number, values and filled values."""
     sums = [F.sum("sign").cast("bigint").alias("orders")]
-    for m, kind in MEASURES.items():
-        value = F.col(m).cast(kind) if m in rows.columns else F.lit(None).cast(kind)
-        sums += [F.coalesce(F.sum(F.when(F.col("sign") > 0, value).otherwise(-value)), F.lit(0)).cast(kind).alias(m), F.sum(F.when(value.isNotNull(), F.col("sign")).otherwise(0)).cast("bigint").alias(f"{m}_n")]
+    for m in measures:
+        value = F.col(m).cast(MEASURES[m])
+        sums += [F.coalesce(F.sum(F.when(F.col("sign") > 0, value).otherwise(-value)), F.lit(0)).cast(MEASURES[m]).alias(m), F.sum(F.when(value.isNotNull(), F.col("sign")).otherwise(0)).cast("bigint").alias(f"{m}_n")]
     return rows.groupBy(*keys).agg(*sums)
 
 
 def _added(parts: DataFrame, *keys: str) -> DataFrame:
-    return parts.groupBy(*keys).agg(*[F.sum(c).cast(parts.schema[c].dataType).alias(c) for c in _SUMS])
+    return parts.groupBy(*keys).agg(*[F.sum(c).cast(parts.schema[c].dataType).alias(c) for c in _SUMS if c in parts.columns])
 
 
 def contributions(facts: DataFrame, lines: DataFrame, wh: Warehouse) -> DataFrame:
@@ -50,42 +51,59 @@ def contributions(facts: DataFrame, lines: DataFrame, wh: Warehouse) -> DataFram
 
     Facts are combined per customer, product or seller before they meet a dimension.
     """
-    bought = delivered(facts)
-    customers = _signed(bought, "customer_id").join(wh.dim_customers.select("customer_id", "customer_state", F.col("customer_zip_code_prefix").alias("zip_code_prefix")), "customer_id")
+    bought, sold = delivered(facts), delivered(lines)
+    places = wh.dim_customers.select("customer_id", "customer_state", F.col("customer_zip_code_prefix").alias("zip_code_prefix"))
+    customers = _signed(bought, ("total_value", "review_score", "delivery_days"), "customer_id").join(places, "customer_id")
     points = _added(customers, "customer_state", "zip_code_prefix").join(wh.dim_geography.select("zip_code_prefix", "lat", "lng"), "zip_code_prefix")
-    products = _signed(delivered(lines), "product_id").join(wh.dim_products.select("product_id", "category"), "product_id")
+    products = _signed(sold, ("price",), "product_id").join(wh.dim_products.select("product_id", "category"), "product_id")
     # An order counts once for a seller, however many lines it has.
-    sellers = _signed(delivered(lines), "seller_id", "order_id", "sign").withColumn("orders", F.col("sign").cast("bigint"))
+    sellers = _signed(sold, ("price",), "seller_id", "order_id", "sign").withColumn("orders", F.col("sign").cast("bigint"))
+    money, days = ("revenue", "freight", "total_value"), ("delivery_days", "estimated_days", "delivery_delta", "delivered_late")
     parts = {
-        "v_monthly_revenue": (_signed(bought, "order_month"), "order_month"),
+        "v_monthly_revenue": (_signed(bought, (*money, "review_score", "delivery_days"), "order_month"), "order_month"),
         "v_revenue_by_state": (_added(customers, "customer_state"), "customer_state"),
         "v_top_categories": (_added(products, "category"), "category"),
         "v_seller_performance": (_added(sellers, "seller_id"), "seller_id"),
-        "v_delivery_performance": (_signed(bought.where("delivery_days IS NOT NULL"), "order_month"), "order_month"),
-        "v_payment_methods": (_signed(bought, "payment_type"), "payment_type"),
-        "v_order_funnel": (_signed(facts, "order_status"), "order_status"),
+        "v_delivery_performance": (_signed(bought.where("delivery_days IS NOT NULL"), days, "order_month"), "order_month"),
+        "v_payment_methods": (_signed(bought, ("payment_value", "payment_installments"), "payment_type"), "payment_type"),
+        "v_order_funnel": (_signed(facts, (), "order_status"), "order_status"),
         "v_customer_geo": (_added(points, "customer_state", "lat", "lng"), "customer_state"),
     }
     place = lambda df, c: (F.col(c) if c in df.columns else F.lit(None)).cast("double").alias(c)
-    return reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("view_name"), F.col(key).alias("group_key"), place(df, "lat"), place(df, "lng"), *_SUMS) for name, (df, key) in parts.items()])
+    total = lambda df, c: (F.col(c) if c in df.columns else F.lit(0)).cast(MEASURES.get(c, "bigint")).alias(c)
+    return reduce(
+        DataFrame.unionByName,
+        [df.select(F.lit(name).alias("view_name"), F.col(key).alias("group_key"), place(df, "lat"), place(df, "lng"), *[total(df, c) for c in _SUMS]) for name, (df, key) in parts.items()],
+    )
 
 
-def _of_orders(records: DataFrame, sign: int, raw: Mapping[str, DataFrame], wh: Warehouse) -> DataFrame:
+def _kept(rows: DataFrame) -> DataFrame:
+    """Rows written to the checkpoint folder, as every view reads them."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def _facts_of(records: DataFrame, sign: int, raw: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Signed order and line facts of some order records; other orders' lines, payments and reviews are left out early."""
     ids = records.select("order_id")
     items, payments, reviews = (raw[f"raw_order_{c}"].join(ids, "order_id", "left_semi") for c in ("items", "payments", "reviews"))
-    signed = lambda df: df.withColumn("sign", F.lit(sign))
-    return contributions(signed(star.fact_orders(records, items, payments, reviews)), signed(star.order_items_detail(items, records)), wh)
+    return tuple(df.withColumn("sign", F.lit(sign)) for df in (star.fact_orders(records, items, payments, reviews), star.order_items_detail(items, records)))
 
 
 def _store(spark: SparkSession, state: DataFrame, applied: Column, root: str, database: str) -> None:
     replace_table(spark, state.where("orders > 0").select(*_KEYS, *_SUMS, applied.cast("bigint").alias("applied")), STATE, root, database)
 
 
-def store_views(spark: SparkSession, raw: Mapping[str, DataFrame], root: str, database: str) -> DataFrame:
-    """Store the state of all eight views over the order export; returns it."""
-    ensure_database(spark, database, root)
+def with_kept_dimensions(raw: Mapping[str, DataFrame]) -> Warehouse:
+    """The warehouse with its dimensions worked out once for all updates, as these change orders only."""
     wh = Warehouse.from_raw(raw)
-    signed = lambda df: df.withColumn("sign", F.lit(1))
+    return wh.with_tables(**{name: _kept(wh.table(name)) for name in ("dim_products", "dim_customers", "dim_sellers", "dim_geography")})
+
+
+def store_views(spark: SparkSession, wh: Warehouse, root: str, database: str) -> DataFrame:
+    """Store the state of all eight views over a warehouse; returns it."""
+    ensure_database(spark, database, root)
+    signed = lambda df: _kept(df.withColumn("sign", F.lit(1)))
     _store(spark, contributions(signed(wh.fact_orders), signed(wh.order_items_detail), wh), F.lit(None), root, database)
     return spark.table(f"`{database}`.{STATE}")
 
@@ -98,24 +116,26 @@ def latest_records(orders: DataFrame, updates: DataFrame) -> DataFrame:
     return last.select("r.*")
 
 
-def apply_updates(spark: SparkSession, raw: Mapping[str, DataFrame], updates: DataFrame, upto: int, root: str, database: str) -> None:
+def apply_updates(
+    spark: SparkSession, raw: Mapping[str, DataFrame], wh: Warehouse, updates: DataFrame, upto: int, root: str, database: str
+) -> None:
     """Bring the stored views from where they are to line ``upto`` of the update feed.
 
     The state and the line it has reached are replaced in one step, so a batch that is
     applied again, or again after a stop, changes nothing.  ``updates`` is the whole
     feed: what an order contributed before is worked out from its earlier records.
+    Only the dimensions of ``wh`` are used.
     """
     state = spark.table(f"`{database}`.{STATE}")
     done = state.agg(F.max("applied")).first()[0]
     done = -1 if done is None else done
     batch = updates.where((F.col("src_line") > done) & (F.col("src_line") <= upto))
-    ids = batch.select("order_id").distinct()
-    touched = lambda df: df.join(ids, "order_id", "left_semi").select(df.columns)
-    earlier = touched(updates.where(F.col("src_line") <= done))
-    wh = Warehouse.from_raw(raw)
-    before = _of_orders(latest_records(touched(raw["raw_orders"]), earlier), -1, raw, wh)
-    after = _of_orders(latest_records(raw["raw_orders"].limit(0), batch), 1, raw, wh)
-    merged = _added(state.select(*_KEYS, *_SUMS).union(before.select(*_KEYS, *_SUMS)).union(after.select(*_KEYS, *_SUMS)), *_KEYS)
+    after = _kept(latest_records(raw["raw_orders"].limit(0), batch))
+    touched = lambda df: df.join(after.select("order_id"), "order_id", "left_semi").select(df.columns)
+    before = _kept(latest_records(touched(raw["raw_orders"]), touched(updates.where(F.col("src_line") <= done))))
+    facts, lines = (_kept(old.union(new)) for old, new in zip(_facts_of(before, -1, raw), _facts_of(after, 1, raw), strict=True))
+    changes = contributions(facts, lines, wh)
+    merged = _added(state.select(*_KEYS, *_SUMS).union(changes.select(*_KEYS, *_SUMS)), *_KEYS)
     _store(spark, merged, F.lit(max(done, upto)), root, database)
 
 

@@ -205,11 +205,12 @@ def incremental_view_refresh(spark: SparkSession, source_dir: str, batches: int
     """Store the eight views, bring them up to date from the order update feed, and compare them with before."""
     raw, updates = _raw(spark, source_dir), read_raw_table(spark, source_dir, ORDER_UPDATES)
     root = warehouse_root(spark, database)
-    before = live_views.store_views(spark, raw, root, database)
+    wh = live_views.with_kept_dimensions(raw)
+    before = live_views.store_views(spark, wh, root, database)
     first, last = updates.agg(F.min("src_line"), F.max("src_line")).first()
     for k in range(1, batches + 1 if last is not None else 1):
-        live_views.apply_updates(spark, raw, updates, first + (last - first) * k // batches, root, database)
-    return live_views.view_changes(before, spark.table(f"{database}.{live_views.STATE}"), Warehouse.from_raw(raw).dim_sellers)
+        live_views.apply_updates(spark, raw, wh, updates, first + (last - first) * k // batches, root, database)
+    return live_views.view_changes(before, spark.table(f"{database}.{live_views.STATE}"), wh.dim_sellers)
 
 
 # ------------------------------------------------------------------ run reports

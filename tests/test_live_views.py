@@ -21,9 +21,10 @@ def test_updated_views_equal_a_full_refresh(spark, folder):
     want = {name: (df.columns, norm_rows(df.collect())) for name, df in want.items()}
     lines = sorted(r.src_line for r in updates.select("src_line").collect())
     root = warehouse_root(spark, "live_test")
-    live_views.store_views(spark, raw, root, "live_test")
+    wh = live_views.with_kept_dimensions(raw)
+    live_views.store_views(spark, wh, root, "live_test")
     # The second batch is sent twice, and an older one once more at the end.
     for upto in (lines[len(lines) // 3], lines[len(lines) // 2], lines[len(lines) // 2], lines[-1], lines[0]):
-        live_views.apply_updates(spark, raw, updates, upto, root, "live_test")
+        live_views.apply_updates(spark, raw, wh, updates, upto, root, "live_test")
     found = live_views.live_views(spark.table("live_test.view_state"), latest.dim_sellers)
     assert {name: (df.columns, norm_rows(df.collect())) for name, df in found.items()} == want
