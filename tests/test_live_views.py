@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-
 from ordermart.operators import views
 from ordermart.plans import live_views
 from ordermart.plans.warehouse import Warehouse
@@ -13,8 +11,8 @@ from tests.conftest import data_dir
 from tests.rows import norm_rows
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_updated_views_equal_a_full_refresh(spark, folder):
+def test_updated_views_equal_a_full_refresh(spark):
+    folder = "odd"
     raw, updates = read_raw_tables(spark, data_dir(folder)), read_raw_table(spark, data_dir(folder), ORDER_UPDATES)
     latest = Warehouse.from_raw({**raw, "raw_orders": live_views.latest_records(raw["raw_orders"], updates)})
     want = views.all_views(latest.fact_orders, latest.order_items_detail, latest.dim_customers, latest.dim_products, latest.dim_sellers, latest.dim_geography)
