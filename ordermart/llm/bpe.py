@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.memory import releasing
+
 _NONE = np.int64(1 << 40)
 #: A task forgets the words it has met when it knows this many.
 KNOWN_WORDS = 400_000
@@ -210,7 +212,7 @@ def encode(docs: DataFrame, tokenizer_json: str, text_col: str = "text", ids_col
 
     rest = [F.col(f"`{c}`") for c in docs.columns if c != ids_col]
     source = docs.select(*rest, F.col(f"`{text_col}`").cast("string").alias(ids_col))
-    return source.mapInArrow(run, docs.select(*rest, F.lit(b"").alias(ids_col)).schema)
+    return source.mapInArrow(releasing(run), docs.select(*rest, F.lit(b"").alias(ids_col)).schema)
 
 
 def decode(coded: DataFrame, tokenizer_json: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
@@ -225,4 +227,4 @@ def decode(coded: DataFrame, tokenizer_json: str, ids_col: str = "token_ids", te
 
     rest = [F.col(f"`{c}`") for c in coded.columns if c not in (ids_col, text_col)]
     source = coded.select(*rest, F.col(f"`{ids_col}`").alias(text_col))
-    return source.mapInArrow(run, coded.select(*rest, F.lit("").alias(text_col)).schema)
+    return source.mapInArrow(releasing(run), coded.select(*rest, F.lit("").alias(text_col)).schema)

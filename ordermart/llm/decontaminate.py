@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.memory import releasing
 from ordermart.llm.tokens import LETTER_BYTES, SHINGLE_WORDS, Words, mix, shingles, text_blocks
 
 #: Shingles at similarity 0.75 differ in 22 of 128 bits on average; 39 is four deviations more.
@@ -153,6 +154,6 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                     kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.int32())
                     yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out, strict=True), kinds, strict=True)], [id_col, item_col, "similarity", "first_word", "n_words"])
 
-        part = texts.mapInArrow(run, schema)
+        part = texts.mapInArrow(releasing(run), schema)
         found = part if found is None else found.union(part)
     return found.distinct()

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.components import connected_components
+from ordermart.llm.memory import releasing
 from ordermart.llm.store import stored
 from ordermart.llm.tokens import Words, distinct_per_text, mix, shingles, text_blocks
 
@@ -143,7 +144,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = _BUCKETS_PER_PARTITION * partitions
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text")).where("id is not null")
-    blocks = texts.mapInArrow(_column_blocks(buckets), "bucket int, ids binary, counts binary, hashes binary")
+    blocks = texts.mapInArrow(releasing(_column_blocks(buckets)), "bucket int, ids binary, counts binary, hashes binary")
     shared = blocks.groupBy("bucket").applyInArrow(_shared_columns(partitions), "part int, ids binary, sizes binary, keys binary")
     least = F.ceil(F.col("size") * percent / 100)
     whole = shared.groupBy("part").applyInArrow(_whole_sets, "id long, size int, keys array<long>")

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.memory import releasing
 from ordermart.llm.tokens import Words, mix, text_blocks
 
 SYMBOL_BITS = 14
@@ -150,7 +151,7 @@ def train(sample: DataFrame, texts: DataFrame | None = None) -> tuple[np.ndarray
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(list(sums[used]), pa.list_(pa.float64()))], ["symbol", "sums"])
 
     texts = sample if texts is None else texts
-    parts = texts.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).mapInArrow(gather, "symbol long, sums array<double>")
+    parts = texts.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).mapInArrow(releasing(gather), "symbol long, sums array<double>")
     columns = [F.sum(F.col("sums")[k]).alias(f"s{k}") for k in range(SIZE)]
     table = parts.groupBy("symbol").agg(*columns).toPandas()  # at most 2 * SYMBOLS rows
     sums = np.zeros((2 * SYMBOLS, SIZE))
@@ -163,7 +164,7 @@ def train(sample: DataFrame, texts: DataFrame | None = None) -> tuple[np.ndarray
             yield pd.DataFrame({"id": frame["id"], "y": frame["y"], "x": list(pooled(pa.array(frame["text"], pa.large_string()), shared.value))})
 
     # The sample is bounded, and so are its pooled vectors (97 numbers a row).
-    rows = sample.mapInPandas(pool, "id long, y int, x array<float>").toPandas().sort_values("id")
+    rows = sample.mapInPandas(releasing(pool), "id long, y int, x array<float>").toPandas().sort_values("id")
     if not len(rows):
         return vectors, None
     return vectors, fit_network(np.array(rows["x"].tolist(), np.float64), rows["y"].to_numpy(np.float64))
@@ -182,4 +183,4 @@ def score(docs: DataFrame, model: tuple[np.ndarray, dict[str, np.ndarray] | None
 
     rest = [F.col(f"`{c}`") for c in docs.columns if c != score_col]
     source = docs.select(*rest, F.col(f"`{text_col}`").cast("string").alias(score_col))
-    return source.mapInArrow(run, docs.select(*rest, F.lit(0.0).alias(score_col)).schema)
+    return source.mapInArrow(releasing(run), docs.select(*rest, F.lit(0.0).alias(score_col)).schema)
