@@ -7,7 +7,7 @@ brings all its lines to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.numbers import money_total, ratio, rounded_pct
@@ -76,3 +76,25 @@ def fulfilment_bottlenecks(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
     medians = exact_median(known, keys, list(phases), row_bound=orders.count())
     return counts.join(medians, keys, "left").select(*keys, "orders", *phases, "late_handovers")
+
+
+def promise_by_route(orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame, late_pct: float = 10) -> DataFrame:
+    """The shortest delivery promise per route that at most ``late_pct`` percent of its orders would miss, beside today's.
+
+    A route leads from a seller's state to a customer's.  An order counts once for each
+    of its routes.  Orders are counted per route and whole day of delivery, so the
+    exact limit is read from one row per day.
+    """
+    dated = _delivery(orders).where("delivery_days IS NOT NULL AND estimated_days IS NOT NULL")
+    origins = items.select("order_id", "seller_id").distinct().join(sellers.select("seller_id", "seller_state").distinct(), "seller_id").select("order_id", "seller_state").distinct()
+    targets = dated.join(customers.select("customer_id", "customer_state").distinct(), "customer_id")
+    route = ["seller_state", "customer_state"]
+    days = origins.join(targets, "order_id").groupBy(*route, "delivery_days").agg(F.count(F.lit(1)).alias("n"), F.sum("estimated_days").alias("promised"), F.count_if("delivered_late").alias("late"))
+    slower = F.coalesce(F.sum("n").over(Window.partitionBy(*route).orderBy(F.desc("delivery_days")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    total = F.sum("n").over(Window.partitionBy(*route))
+    return days.withColumns({"_kept": 100 * slower <= late_pct * total}).groupBy(*route).agg(
+        F.sum("n").alias("orders"),
+        ratio(F.sum("promised"), F.sum("n")).alias("avg_promised_days"),
+        rounded_pct(F.sum("late"), F.sum("n")).alias("current_late_pct"),
+        F.min(F.when(F.col("_kept"), F.col("delivery_days"))).alias("proposed_days"),
+    )

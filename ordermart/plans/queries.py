@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators import approximate, fulfilment, insights, persons, reports, risk, star, validation, views
+from ordermart.operators import approximate, fulfilment, history, insights, persons, reports, risk, star, validation, views
 from ordermart.plans import jobs, live_views
 from ordermart.plans import warehouse as slices
 from ordermart.plans.warehouse import Warehouse, slice_warehouse
@@ -483,6 +483,34 @@ def fulfilment_bottlenecks(spark: SparkSession, source_dir: str) -> DataFrame:
     return fulfilment.fulfilment_bottlenecks(raw["raw_orders"], raw["raw_order_items"])
 
 
+def customer_value_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every person scored by how recently, how often and for how much they bought."""
+    wh = _wh(spark, source_dir)
+    return persons.customer_value_segments(wh.fact_orders, wh.dim_customers)
+
+
+def promise_by_route(spark: SparkSession, source_dir: str, late_pct: float = 10) -> DataFrame:
+    """Proposed delivery promise per seller state and customer state."""
+    raw = _raw(spark, source_dir)
+    return fulfilment.promise_by_route(raw["raw_orders"], raw["raw_order_items"], raw["raw_customers"], raw["raw_sellers"], late_pct)
+
+
+def order_change_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each order record, from the export and the update feed."""
+    return history.order_change_history(_raw(spark, source_dir)["raw_orders"], read_raw_table(spark, source_dir, ORDER_UPDATES))
+
+
+def daily_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders open at the end of each day, by stage."""
+    return history.daily_order_backlog(_raw(spark, source_dir)["raw_orders"])
+
+
+def seller_track_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A seller's deliveries, lateness and review score before each of its orders."""
+    raw = _raw(spark, source_dir)
+    return history.seller_track_record(raw["raw_orders"], raw["raw_order_items"], raw["raw_order_reviews"])
+
+
 def late_delivery_risk(spark: SparkSession, source_dir: str, start: str = "2021-01-01 00:00:00") -> DataFrame:
     """Probability that each order purchased from ``start`` on misses its promised date."""
     raw = _raw(spark, source_dir)
