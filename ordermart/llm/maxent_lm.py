@@ -224,42 +224,6 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _shard_fit(shared):
-    """One pass over a shard, from the broadcast weights; gives the rows of weights that are not zero."""
-
-    def fit(table: pa.Table) -> pa.Table:
-        hashes, model = shared.value
-        words, streams, sizes = HeadWords(hashes), [], [np.zeros(1, np.int64)]
-        for _, _, data, offsets in text_blocks(table.column("text")):
-            stream, bounds = token_stream(data, offsets)
-            streams.append(words.find(stream))
-            sizes.append(np.diff(bounds))
-        own = copy(model)
-        own.classes, own.words = model.classes.copy(), model.words.copy()
-        own.fit(np.concatenate(streams), np.cumsum(np.concatenate(sizes)))
-        both = np.concatenate([own.classes, own.words])
-        used = np.flatnonzero(both.any(1))
-        return pa.table({"row": used, "weights": pa.array([x.tobytes() for x in both[used]], pa.binary())})
-
-    return fit
-
-
-def _fit_weights(texts: DataFrame, head: np.ndarray, model: MaxEnt) -> None:
-    """Rounds of parallel passes over shards of ``texts``, whose weights are averaged after each."""
-    spark = texts.sparkSession
-    texts = stored(texts.select("text", F.pmod(F.xxhash64("id"), F.lit(SHARDS)).alias("shard")), "fitted")
-    for _ in range(ROUNDS):
-        shared = spark.sparkContext.broadcast((head, model))
-        parts = texts.groupBy("shard").applyInArrow(_shard_fit(shared), "row long, weights binary").toArrow()  # at most SHARDS copies of the model
-        if not len(parts):
-            return
-        both = np.zeros((2 << ROW_BITS, PER_CLASS), np.float32)
-        for part in parts.to_batches(max_chunksize=4096):
-            values = np.frombuffer(b"".join(part.column("weights").to_pylist()), np.float32).reshape(-1, PER_CLASS)
-            np.add.at(both, part.column("row").to_numpy(), values / SHARDS)
-        model.classes, model.words = both[: 1 << ROW_BITS], both[1 << ROW_BITS :]
-
-
 def model_size(tokens: int) -> tuple[int, int]:
     """Logarithm of the number of weights in a part, and the number of parts, for so many training tokens."""
     bits = max(LEAST_BITS, (tokens // TOKENS_PER_WEIGHT).bit_length())
