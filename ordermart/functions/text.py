@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import cache
+from unicodedata import combining, normalize
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,3 +45,20 @@ def category_label(english: Column | str, original: Column | str) -> Column:
     o = F.col(original) if isinstance(original, str) else original
     raw = F.coalesce(e, o, F.lit("unknown"))
     return title_case(F.translate(raw, "_", " "))
+
+
+@cache
+def _accented() -> tuple[str, str]:
+    """Letters with accents and the letters below them, then the accents themselves, which have no counterpart."""
+    letters, marks = {}, []
+    for c in map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x10000)]):
+        if combining(c):
+            marks.append(c)
+        elif len(base := [x for x in normalize("NFD", c) if not combining(x)]) == 1 and base[0] != c:
+            letters[c] = base[0]
+    return "".join([*letters, *marks]), "".join(letters.values())
+
+
+def without_accents(col: Column | str) -> Column:
+    """Text without the marks that canonical decomposition splits off: ``São`` becomes ``Sao``, however it is encoded."""
+    return F.translate(F.col(col) if isinstance(col, str) else col, *_accented())

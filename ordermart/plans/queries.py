@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators import approximate, fulfilment, history, insights, persons, reports, risk, star, validation, views
+from ordermart.operators import approximate, fulfilment, history, insights, markets, persons, reports, risk, star, validation, views
 from ordermart.plans import jobs, live_views
 from ordermart.plans import warehouse as slices
 from ordermart.plans.warehouse import Warehouse, slice_warehouse
@@ -489,6 +489,12 @@ def customer_value_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return persons.customer_value_segments(wh.fact_orders, wh.dim_customers)
 
 
+def city_market_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, sellers, delivered orders and value per city, however its name is spelled."""
+    raw = _raw(spark, source_dir)
+    return markets.city_market_profile(_wh(spark, source_dir).fact_orders, raw["raw_customers"], raw["raw_sellers"], raw["raw_geolocation"])
+
+
 def promise_by_route(spark: SparkSession, source_dir: str, late_pct: float = 10) -> DataFrame:
     """Proposed delivery promise per seller state and customer state."""
     raw = _raw(spark, source_dir)
