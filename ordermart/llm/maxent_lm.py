@@ -8,16 +8,21 @@ as their counts.  All others share one of its leaves, under which the bits of a
 word's hash are the turns; few words share a way, and within it a word's chance
 follows its count.  Every training text is counted and fitted.
 
-The weights grow with the training tokens.  As each turn has a model of its
-own, turns are dealt into parts of bounded size that are fitted and applied one
-after the other.  Counts of the most frequent words are broadcast, those of the
-rest are joined, so the vocabulary may grow without bound.
+Tasks fit all weights on their own share of the texts and send them to be
+combined.  The weights grow as the fourth root of the training tokens and a
+task's share grows with the weights, so what is sent grows like the tokens.  Up
+to 2^34 tokens one pass fits the model.  Larger models would fill a task's
+memory: as each turn has a model of its own, turns are then dealt into parts
+that are fitted and applied one after the other.  Counts of the most frequent
+words are broadcast, those of the rest are joined, so the vocabulary may grow
+without bound.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from copy import copy
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +34,10 @@ from ordermart.llm.tokens import Words, mix, text_blocks
 
 #: Words whose counts every task holds (12 bytes each); the others are joined.
 HEAD_WORDS = 1 << 19
-#: Weights of a model at least, training tokens for each further one, and weights held at a time.
-LEAST_BITS, TOKENS_PER_WEIGHT, PART_BITS = 22, 8, 24
-#: Training tokens that one task fits (about), and tasks at least.
-SHARD_TOKENS, LEAST_SHARDS = 10_000_000, 4
+#: Logarithms of the weights of a model at least, and of those held at a time.
+LEAST_BITS, PART_BITS = 22, 24
+#: Training tokens that one task fits for each weight it sends (about), and tasks at least.
+TOKENS_PER_WEIGHT, LEAST_SHARDS = 1.25, 4
 #: Weights that travel as one row.
 CHUNK = 1 << 14
 END = np.uint64(0x9E3779B97F4A7C15)
@@ -130,6 +135,7 @@ class MaxEnt:
         self.up, self.odds = huffman(np.append(counts, rest).astype(float))
         self.others, self.depth, self.part, self.parts = len(counts), depth, 0, parts
         self.size, self.shift, self.weights = 1 << bits, np.uint32(32 - bits), None
+        self.keys = self._tree_keys()
 
     def with_part(self, part: int, weights: np.ndarray | None = None) -> MaxEnt:
         other = copy(self)
@@ -142,29 +148,51 @@ class MaxEnt:
         own = (turns[1] ^ (turns[1] >> np.uint32(15))) % np.uint32(self.parts) == self.part
         return tuple(x[own] for x in turns)
 
+    def _near(self, tops: np.ndarray, inside: np.ndarray) -> np.ndarray:
+        """Keys of turns whose weights lie side by side: all below one top, told apart by ``inside`` (under 16)."""
+        low = np.uint32(15) << self.shift
+        return ((mix(tops) >> np.uint64(32)).astype(np.uint32) & ~low) | (inside.astype(np.uint32) << self.shift)
+
+    def _tree_keys(self) -> np.ndarray:
+        """The key of every inner node; four levels of the tree make up one neighbourhood."""
+        own = self.up[self.others + 1 :]
+        depth, up = np.zeros(len(own), np.int32), own
+        while (up >= 0).any():
+            depth += up >= 0
+            up = np.where(up >= 0, self.up[up >> 1], -1)
+        below = depth % 4
+        top, inside = np.arange(len(own)), 1 << below
+        for level in range(3):
+            climbs = below > level
+            inside += np.where(climbs, (own[top] & 1) << level, 0)
+            top = np.where(climbs, (own[top] >> 1) - self.others - 1, top)
+        return self._near(top.astype(np.uint64) + np.uint64(1), inside)
+
     def _tree_turns(self, places: np.ndarray) -> tuple[np.ndarray, ...]:
         """Token, key, side and starting log-odds of all turns in the Huffman tree."""
         at, up, found = np.arange(len(places)), self.up[np.where(places < 0, self.others, places)], []
         while True:
-            inside = up >= 0
-            if not inside.all():
-                at, up = at[inside], up[inside]
+            inside = np.flatnonzero(up >= 0)
+            if len(inside) < len(up):
+                at, up = at.take(inside), up.take(inside)
             if not len(at):
                 break
             found.append((at, up))
-            up = self.up[up >> 1]
+            up = self.up.take(up >> 1)
         if not found:
             return np.zeros(0, np.int64), np.zeros(0, np.uint32), np.zeros(0, bool), np.zeros(0, np.float32)
         at, up = (np.concatenate(x) for x in zip(*found, strict=True))
         inner = (up >> 1) - self.others - 1
-        return self._own(at, (inner.astype(np.uint32) + np.uint32(1)) * np.uint32(0x9E3779B1), (up & 1).astype(bool), self.odds.take(inner))
+        return self._own(at, self.keys.take(inner), (up & 1).astype(bool), self.odds.take(inner))
 
     def _bit_turns(self, places: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
         """The same of the turns by hash bits, which lead to words outside the tree."""
         far = np.flatnonzero(places < 0)
         level = np.arange(self.depth, dtype=np.uint64)[:, None]
         way = words[far] >> (np.uint64(63) - level)
-        key = (mix((way >> np.uint64(1)) + ((level + np.uint64(1)) << np.uint64(56))) >> np.uint64(32)).astype(np.uint32)
+        below = level % np.uint64(4)
+        inside = (np.uint64(1) << below) + ((way >> np.uint64(1)) & ((np.uint64(1) << below) - np.uint64(1)))
+        key = self._near((way >> (below + np.uint64(1))) + ((level - below + np.uint64(1)) << np.uint64(56)), inside)
         return self._own(np.tile(far, self.depth), key.ravel(), (way & np.uint64(1)).astype(bool).ravel(), np.zeros(key.size, np.float32))
 
     def log_chances(self, places: np.ndarray, stream: np.ndarray, bounds: np.ndarray, step: int = 4096) -> tuple[np.ndarray, np.ndarray]:
@@ -184,7 +212,7 @@ class MaxEnt:
         ``state`` has the weights as real and their sums of squares as imaginary parts, so each is found once.
         """
         keys = context_keys(stream, bounds)
-        order = np.random.default_rng(3).permutation(len(places))
+        order, seen = np.random.default_rng(3).permutation(len(places)), np.zeros(1 << 16, np.float32)
         for low in range(0, len(order), step):
             chosen = order[low : low + step]
             turns = self._tree_turns(places[chosen]), self._bit_turns(places[chosen], stream[chosen])
@@ -199,7 +227,9 @@ class MaxEnt:
             for k, r, x in zip(keys, rows, before, strict=True):
                 # Tokens of one step that share a feature move its weights together by ``rate`` at most.
                 slots = k[chosen] >> np.uint32(16)
-                alike = np.bincount(slots)[slots].astype(np.float32).take(at) * g
+                np.add.at(seen, slots, np.float32(1))
+                alike = seen.take(slots).take(at) * g
+                seen[slots] = 0
                 change.real = -rate * g / np.sqrt(x.imag + alike * alike)
                 np.add.at(state, r, change)
 
@@ -226,10 +256,16 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
 def model_size(tokens: int) -> tuple[int, int]:
     """Logarithm of the number of weights in a part, and the number of parts, for so many training tokens."""
-    bits = max(LEAST_BITS, (tokens // TOKENS_PER_WEIGHT).bit_length())
+    bits = LEAST_BITS + max(0, tokens.bit_length() - 1 - LEAST_BITS) // 4
     return min(bits, PART_BITS), 1 << max(0, bits - PART_BITS)
 
 
+def shard_count(tokens: int) -> int:
+    """Tasks that share the fitting of so many training tokens."""
+    bits, parts = model_size(tokens)
+    return max(LEAST_SHARDS, ceil(tokens / (TOKENS_PER_WEIGHT * (parts << bits))))
+
+
 def _combined(table: pa.Table) -> pa.Table:
     """The shards' weights combined as normal distributions that share one prior.
 
@@ -258,7 +294,7 @@ def _fit_weights(texts: DataFrame, head: np.ndarray, model: MaxEnt, tokens: int)
             both = [pa.array([x.tobytes() for x in values[used].astype(np.float16)], pa.binary()) for values in (part.real, np.sqrt(part.imag - 1))]
             yield pa.RecordBatch.from_arrays([pa.array(used + low // CHUNK), *both], ["row", "weights", "sure"])
 
-    shards = texts.select("text").coalesce(max(LEAST_SHARDS, -(-tokens // SHARD_TOKENS))).mapInArrow(fit, "row long, weights binary, sure binary")
+    shards = texts.select("text").coalesce(shard_count(tokens)).mapInArrow(fit, "row long, weights binary, sure binary")
     rows = shards.groupBy("row").applyInArrow(_combined, "row long, weights binary").toArrow()  # one part of the model
     weights = np.zeros((model.size // CHUNK, CHUNK), np.float16)
     for row, values in zip(rows.column("row").to_pylist(), rows.column("weights"), strict=True):
