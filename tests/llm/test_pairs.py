@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
+from ordermart.llm import embedding_dedup
 from ordermart.llm.components import connected_components
 from ordermart.llm.decontaminate import find_passages
 from ordermart.llm.embedding_dedup import link_vectors
@@ -91,6 +92,32 @@ def test_vector_links_equal_brute_force(spark):
     assert got == {i: (sum(i in x for x in links), want[i], want[i] == i) for i in ids}
 
 
+def test_vectors_are_sent_once_per_block_and_linked_across_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(3000, 16))
+    x[1500:] = x[:1500] + rng.normal(size=(1500, 16)) * 0.25
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.93
+    docs = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 100)
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VALUES", 16 * 600)
+    written, store = {}, embedding_dedup.stored
+    monkeypatch.setattr(embedding_dedup, "stored", lambda frame, name: written.setdefault(name, store(frame, name)))
+    got = {r.vec_id: r.n_links for r in link_vectors(docs).collect()}
+    assert got == dict(enumerate((linked.sum(1) - 1).tolist())) and sum(got.values()) > 1000
+    assert written["cells"].count() == len(x)
+
+
+def test_cells_out_of_reach_are_not_compared():
+    rng = np.random.default_rng(7)
+    centres = np.eye(3)
+    x = np.repeat(centres, 50, axis=0) + rng.normal(size=(150, 3)) * 0.05
+    cells, angles = embedding_dedup.home_cells(x / np.linalg.norm(x, axis=1, keepdims=True), centres)
+    assert cells.tolist() == [0] * 50 + [1] * 50 + [2] * 50
+    radii = np.array([angles[:50].max() + angles[50:100].max(), 1.3])
+    assert embedding_dedup.in_reach(centres[[0, 0]], centres[[1, 1]], radii, 0.93).tolist() == [False, True]
+
+
 def test_word_blocks_do_not_depend_on_their_size():
     from ordermart.llm.tokens import Words, text_blocks
 
